@@ -53,9 +53,28 @@ class SplitParts:
             yield pos, part, len(part)
 
 
-def register_split_parts(spark: SparkSession, name: str = "split_parts") -> None:
-    """Register the underscore-splitting table function for SQL under ``name``."""
-    spark.udtf.register(name, SplitParts)
+# SQL body of the native table function: split at underscores, drop trailing
+# empty parts, '' gives one empty part; len counts code points.
+_SPLIT_PARTS_SQL = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING)
+RETURNS TABLE (pos INT, part STRING, len INT)
+RETURN SELECT pos, part, char_length(part) FROM (
+  SELECT posexplode(
+    CASE WHEN s <> '' AND regexp_replace(s, '_+\\z', '') = '' THEN array()
+         ELSE split(regexp_replace(s, '_+\\z', ''), '_', -1) END) AS (pos, part))
+"""
+
+
+def register_split_parts(spark: SparkSession, name: str = "split_parts", native: bool = True) -> None:
+    """Register the underscore-splitting table function for SQL under ``name``.
+
+    The native form is a SQL table function that Spark inlines into the plan
+    (it runs in generated code); ``native=False`` registers the Python UDTF.
+    """
+    if native:
+        spark.sql(_SPLIT_PARTS_SQL.format(name=name))
+    else:
+        spark.udtf.register(name, SplitParts)
 
 
 def temp_average_udaf():
@@ -98,3 +117,71 @@ def per_task_flat_map(
 
     return run
 
+
+
+class TempAverage:
+    """User-defined average with a (sum, count) accumulator.
+
+    ``create`` makes an empty accumulator, ``accumulate`` folds a batch of
+    values into it, ``merge`` combines two partial accumulators and ``finish``
+    turns one into the result. Nulls are skipped; no values give null.
+    """
+
+    acc_schema = "acc_sum double, acc_n bigint"
+    result_schema = "avg_temp double, n bigint"
+
+    @staticmethod
+    def create() -> tuple[float, int]:
+        return 0.0, 0
+
+    @staticmethod
+    def accumulate(acc: tuple[float, int], values: pd.Series) -> tuple[float, int]:
+        values = values.dropna()
+        return acc[0] + float(values.sum()), acc[1] + int(values.count())
+
+    @staticmethod
+    def merge(a: tuple[float, int], b: tuple[float, int]) -> tuple[float, int]:
+        return a[0] + b[0], a[1] + b[1]
+
+    @staticmethod
+    def finish(acc: tuple[float, int]) -> tuple[float | None, int]:
+        return (acc[0] / acc[1] if acc[1] else None), acc[1]
+
+
+def aggregate_with(df, key: str, value: str, agg):
+    """Run a user-defined aggregate per ``key`` in two phases.
+
+    Phase one folds each task's rows into one accumulator per key
+    (``mapInPandas``), so a hot key is pre-aggregated where it lies. Phase two
+    merges the few partial accumulators of each key (``applyInPandas``) and
+    finishes them. No group ever holds more rows than there are tasks.
+    """
+    acc_cols = [c.strip().split(" ")[0] for c in agg.acc_schema.split(",")]
+    out_cols = [c.strip().split(" ")[0] for c in agg.result_schema.split(",")]
+    key_type = dict(df.dtypes)[key]
+    partial_schema = f"{key} {key_type}, {agg.acc_schema}"
+
+    def partial(batches):
+        accs: dict = {}
+        for batch in batches:
+            for k, values in batch.groupby(key, dropna=False, sort=False)[value]:
+                k = None if (isinstance(k, float) and k != k) else k
+                accs[k] = agg.accumulate(accs.get(k, agg.create()), values)
+        keys = list(accs)
+        frame = {key: keys}
+        for i, c in enumerate(acc_cols):
+            frame[c] = [accs[k][i] for k in keys]
+        yield pd.DataFrame(frame)
+
+    def final(group: pd.DataFrame) -> pd.DataFrame:
+        acc = agg.create()
+        for rec in group[acc_cols].itertuples(index=False, name=None):
+            acc = agg.merge(acc, tuple(rec))
+        result = agg.finish(acc)
+        frame = {key: [group[key].iloc[0]]}
+        for name, v in zip(out_cols, result):
+            frame[name] = [v]
+        return pd.DataFrame(frame)
+
+    partials = df.select(key, value).mapInPandas(partial, partial_schema)
+    return partials.groupBy(key).applyInPandas(final, f"{key} {key_type}, {agg.result_schema}")

@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -23,6 +24,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, float):
         if math.isnan(v):
             return None
