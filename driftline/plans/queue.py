@@ -58,6 +58,9 @@ def valid_readings(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.filter(F.col("ok"))
 
 
+valid_readings.__job__ = False
+
+
 def parse_sensor_lines(
     spark: SparkSession, folder: str, min_ts: int = MIN_TS, max_ts: int = MAX_TS, strict: bool = False,
     out_dir: str | None = None,

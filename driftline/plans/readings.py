@@ -13,6 +13,8 @@ import uuid
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from driftline.functions.udf import TempAverage, aggregate_with, register_split_parts, register_str_len
 from driftline.operators.arrival import Running, keyed_running, micros
@@ -348,31 +350,42 @@ def sensor_window_report(spark: SparkSession, folder: str, seconds: int = 5) ->
     )
 
 
-def _count_and_temps(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Default window function: the count and the temps in arrival order."""
-    pdf = pdf.sort_values(["_t", "seq"])
-    temps = [None if pd.isna(v) else float(v) for v in pdf["temp"]]
-    return pd.DataFrame(
-        {"id": [key[0]], "window_start": [key[1]], "n": [len(pdf)], "temps": [temps]}
-    )
+@pandas_udf(
+    StructType([StructField("n", LongType()), StructField("temps", ArrayType(DoubleType()))])
+)
+def count_and_temps(rows: pd.Series) -> pd.DataFrame:
+    """Default window function: the count and the temps in arrival order.
+
+    Each element of ``rows`` is one window's readings, already in arrival
+    order, as an array of ``(t, seq, temp)`` records.
+    """
+    n, temps = [], []
+    for window in rows:
+        n.append(len(window))
+        temps.append([None if r["temp"] is None or r["temp"] != r["temp"] else float(r["temp"]) for r in window])
+    return pd.DataFrame({"n": pd.Series(n, dtype="int64"), "temps": temps})
 
 
-def full_window_sum(spark: SparkSession, folder: str, seconds: int = 10, window_fn=_count_and_temps) -> DataFrame:
+def full_window_sum(spark: SparkSession, folder: str, seconds: int = 10, window_fn=count_and_temps) -> DataFrame:
     """Hand all readings of a sensor's arrival-time window to user code at once.
 
-    ``window_fn(key, rows)`` gets the (id, window_start) key and a pandas frame
-    of the window's rows and returns the window's result rows. A group is one
-    sensor's window, so its size is bounded by the window length.
+    Spark gathers each (id, window) group natively into an array of its
+    readings sorted by arrival (a group is one sensor's window, so its size is
+    bounded by the window length). ``window_fn`` is a pandas UDF that receives
+    these arrays in Arrow batches of many windows and returns the window's
+    result struct, here ``(n, temps)``.
     """
     df = _arrivals(spark, folder, need_temp=False)
     width = seconds * 1_000_000
-    df = df.withColumn("window_start", F.timestamp_micros(F.floor(F.col("_t") / width) * width))
-    out = df.select("id", "window_start", "_t", "seq", "temp").groupBy("id", "window_start").applyInPandas(
-        window_fn, "id string, window_start timestamp, n bigint, temps array<double>"
+    start = F.floor(F.col("_t") / width) * width
+    g = df.groupBy("id", start.alias("_start")).agg(
+        F.array_sort(F.collect_list(F.struct("_t", "seq", "temp"))).alias("rows")
     )
+    out = g.select("id", "_start", window_fn("rows").alias("r"))
     return out.select(
-        "id", "window_start", (F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")).alias("window_end"),
-        "n", "temps",
+        "id", F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + width).alias("window_end"),
+        F.col("r.n").alias("n"), F.col("r.temps").alias("temps"),
     )
 
 
