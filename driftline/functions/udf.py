@@ -164,13 +164,12 @@ def aggregate_with(df, key: str, value: str, agg):
     def partial(batches):
         accs: dict = {}
         for batch in batches:
-            for k, values in batch.groupby(key, dropna=False, sort=False)[value]:
-                k = None if (isinstance(k, float) and k != k) else k
+            for k, values in batch.groupby(key, sort=False)[value]:
                 accs[k] = agg.accumulate(accs.get(k, agg.create()), values)
         keys = list(accs)
-        frame = {key: keys}
+        frame = {key: pd.Series(keys, dtype="object")}
         for i, c in enumerate(acc_cols):
-            frame[c] = [accs[k][i] for k in keys]
+            frame[c] = pd.Series([accs[k][i] for k in keys])
         yield pd.DataFrame(frame)
 
     def final(group: pd.DataFrame) -> pd.DataFrame:
