@@ -56,7 +56,9 @@ def bucket_width(df: DataFrame, time_col: str, minimum: int = 1) -> tuple[int, i
 
 
 def with_bucket(df: DataFrame, time_col: str, width: int, origin: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.floor((F.col(time_col) - F.lit(origin)) / F.lit(width)))
+    """Add the bucket number: integer division of the time since ``origin``
+    (the minimum time, so the offset is never negative)."""
+    return df.withColumn(BUCKET, F.expr(f"(CAST(`{time_col}` AS BIGINT) - {int(origin)}) div {int(width)}"))
 
 
 def prior_max(
