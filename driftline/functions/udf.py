@@ -184,3 +184,69 @@ def aggregate_with(df, key: str, value: str, agg):
 
     partials = df.select(key, value).mapInPandas(partial, partial_schema)
     return partials.groupBy(key).applyInPandas(final, f"{key} {key_type}, {agg.result_schema}")
+
+
+class TopTwo:
+    """Table aggregate: the two largest values of a group with their ranks.
+
+    The accumulator holds the two largest values seen (counted with
+    repetition); ``emit`` turns it into up to two ``(rnk, value)`` rows, so a
+    repeated maximum takes both places and a one-value group emits one row.
+    """
+
+    acc_schema = "first double, second double"
+    emit_schema = "rnk int, temp double"
+
+    @staticmethod
+    def create() -> tuple:
+        return None, None
+
+    @staticmethod
+    def accumulate(acc: tuple, values: pd.Series) -> tuple:
+        top = sorted([v for v in acc if v is not None] + values.dropna().nlargest(2).tolist(), reverse=True)[:2]
+        return (top + [None, None])[0], (top + [None, None])[1]
+
+    @staticmethod
+    def merge(a: tuple, b: tuple) -> tuple:
+        top = sorted([v for v in (*a, *b) if v is not None], reverse=True)[:2]
+        return (top + [None, None])[0], (top + [None, None])[1]
+
+    @staticmethod
+    def emit(acc: tuple) -> list[tuple]:
+        return [(i + 1, v) for i, v in enumerate(acc) if v is not None]
+
+
+def flat_aggregate_with(df, key: str, value: str, agg):
+    """Run a table aggregate per ``key``: many rows in, many rows out.
+
+    Like ``aggregate_with``, the first phase folds each task's rows into one
+    accumulator per key and the second merges those few partial
+    accumulators; ``agg.emit`` then yields any number of rows per key.
+    """
+    acc_cols = [c.strip().split(" ")[0] for c in agg.acc_schema.split(",")]
+    out_cols = [c.strip().split(" ")[0] for c in agg.emit_schema.split(",")]
+    key_type = dict(df.dtypes)[key]
+
+    def partial(batches):
+        accs: dict = {}
+        for batch in batches:
+            for k, values in batch.groupby(key, sort=False)[value]:
+                accs[k] = agg.accumulate(accs.get(k, agg.create()), values)
+        keys = list(accs)
+        frame = {key: pd.Series(keys, dtype="object")}
+        for i, c in enumerate(acc_cols):
+            frame[c] = pd.Series([accs[k][i] for k in keys], dtype="object")
+        yield pd.DataFrame(frame)
+
+    def final(group: pd.DataFrame) -> pd.DataFrame:
+        acc = agg.create()
+        for rec in group[acc_cols].itertuples(index=False, name=None):
+            acc = agg.merge(acc, tuple(None if v is None or v != v else v for v in rec))
+        rows = agg.emit(acc)
+        frame = {key: pd.Series([group[key].iloc[0]] * len(rows), dtype="object")}
+        for i, c in enumerate(out_cols):
+            frame[c] = pd.Series([r[i] for r in rows], dtype="object")
+        return pd.DataFrame(frame)
+
+    partials = df.select(key, value).mapInPandas(partial, f"{key} {key_type}, {agg.acc_schema}")
+    return partials.groupBy(key).applyInPandas(final, f"{key} {key_type}, {agg.emit_schema}")

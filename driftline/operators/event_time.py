@@ -107,3 +107,12 @@ def counts_in_window(wm: Column, w_end: Column) -> Column:
 
 def seconds_ts(c: Column | str) -> Column:
     return F.timestamp_seconds(F.col(c) if isinstance(c, str) else c)
+
+
+def with_processing_time(df: DataFrame, out: str = "pt") -> DataFrame:
+    """Add the processing time: the wall clock when the (micro-)batch runs.
+
+    Every row of one micro-batch gets the same value. Replays and tests use a
+    recorded arrival column instead, since the wall clock cannot be repeated.
+    """
+    return df.withColumn(out, F.current_timestamp())

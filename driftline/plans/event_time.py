@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.operators.arrival import micros
+from driftline.operators.arrival import Running, keyed_running, micros
 from driftline.operators.event_time import (
     LATE_ACCEPTED,
     ON_TIME,
@@ -29,7 +29,7 @@ from driftline.operators.event_time import (
 )
 from driftline.operators.windows import first_by, sessionize
 from driftline.plans.queue import MESSAGE_ID, valid_readings
-from driftline.session import configure
+from driftline.session import configure, new_work_dir
 from driftline.sources.tables import sensor_readings
 
 FEEDS = ["gw-a", "gw-b", "gw-c"]
@@ -133,6 +133,39 @@ def allowed_lateness_tumble(spark: SparkSession, folder: str, size: int = 5, del
     return late_window_totals(_readings(spark, folder), size, size, delay, lateness)
 
 
+def late_window_firings(df: DataFrame, size: int, slide: int, delay: int = 2, lateness: int = 2) -> DataFrame:
+    """Every firing of every window, as a changelog of totals.
+
+    A window first fires once the watermark passes its end, with the count
+    of its on-time readings (firing 0, when it has any); each accepted late
+    reading then fires it again with the updated total (firings 1, 2, ...
+    in arrival order, ``trigger_seq`` naming the late reading). The last
+    firing of a window equals its final total.
+    """
+    d = classify_lateness(df, size, slide, delay, lateness).filter(F.col("cls") != TOO_LATE)
+    d = d.withColumn("_t", micros("pt"))
+    on_time = d.filter(F.col("cls") == ON_TIME).groupBy("id", "w_start", "w_end").agg(F.count(F.lit(1)).alias("n0"))
+    late = d.filter(F.col("cls") == LATE_ACCEPTED)
+    late = keyed_running(late, ["id", "w_start"], ["_t", "seq"], "_t", [Running("firing_no", "count")])
+    late = late.join(on_time, ["id", "w_start", "w_end"], "left")
+    refires = late.select(
+        "id", "w_start", "w_end", "firing_no",
+        (F.coalesce(F.col("n0"), F.lit(0)) + F.col("firing_no")).alias("n"), F.col("seq").alias("trigger_seq"),
+    )
+    first = on_time.select(
+        "id", "w_start", "w_end", F.lit(0).cast("bigint").alias("firing_no"), F.col("n0").alias("n"),
+        F.lit(None).cast("bigint").alias("trigger_seq"),
+    )
+    both = first.unionByName(refires)
+    return both.select("id", *_window_bounds(), "firing_no", "n", "trigger_seq")
+
+
+def allowed_lateness_firings(spark: SparkSession, folder: str, size: int = 5, delay: int = 2, lateness: int = 2) -> DataFrame:
+    """Firings of 5 s tumbling windows with 2 s of allowed lateness: the
+    on-time firing and one updated total per accepted late reading."""
+    return late_window_firings(_readings(spark, folder), size, size, delay, lateness)
+
+
 def allowed_lateness_slide(
     spark: SparkSession, folder: str, size: int = 30, slide: int = 5, delay: int = 2, lateness: int = 2
 ) -> DataFrame:
@@ -140,10 +173,28 @@ def allowed_lateness_slide(
     return late_window_totals(_readings(spark, folder), size, slide, delay, lateness)
 
 
-def late_rows_side_output(spark: SparkSession, folder: str, size: int = 5, delay: int = 2, lateness: int = 2) -> DataFrame:
-    """Readings that no tumbling window accepts any more (the late side output)."""
-    d = classify_lateness(_readings(spark, folder), size, size, delay, lateness)
-    return d.filter(F.col("cls") == TOO_LATE).select("seq", "id", "ts", "wm")
+def late_rows_side_output(
+    spark: SparkSession, folder: str, size: int = 5, delay: int = 2, lateness: int = 2, out_dir: str | None = None
+) -> DataFrame:
+    """Readings that no tumbling window accepts any more (the late side output).
+
+    The classified readings feed two outputs written beside each other: the
+    window totals (``<out_dir>/totals``) and the late rows
+    (``<out_dir>/late``). Returns the late rows, read back.
+    """
+    out_dir = out_dir or new_work_dir(spark, "late_rows")
+    classified = classify_lateness(_readings(spark, folder), size, size, delay, lateness).persist()
+    try:
+        counted = classified.filter(F.col("cls") != TOO_LATE)
+        totals = counted.groupBy("id", "w_start", "w_end").agg(
+            F.count(F.lit(1)).alias("n"), F.sum((F.col("cls") == LATE_ACCEPTED).cast("bigint")).alias("late_n")
+        )
+        totals.select("id", *_window_bounds(), "n", "late_n").write.mode("append").parquet(f"{out_dir}/totals")
+        late = classified.filter(F.col("cls") == TOO_LATE).select("seq", "id", "ts", "wm")
+        late.write.mode("append").parquet(f"{out_dir}/late")
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(f"{out_dir}/late").select("seq", "id", "ts", "wm")
 
 
 def late_row_rate_per_sensor(spark: SparkSession, folder: str, size: int = 5, delay: int = 2, lateness: int = 2) -> DataFrame:

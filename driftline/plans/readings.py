@@ -19,8 +19,9 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from driftline.functions.udf import TempAverage, aggregate_with, register_split_parts, register_str_len
 from driftline.operators.arrival import Running, keyed_running, micros
 from driftline.operators.windows import arrival_number, first_by, keyed_range_count, sessionize
-from driftline.session import configure
-from driftline.sources.tables import sensor_readings
+from driftline.session import configure, new_work_dir
+from driftline.sources.tables import sensor_readings, stream_table
+from driftline.streaming.runner import run_available_now
 
 ARRIVAL = ["_t", "seq"]
 
@@ -76,14 +77,23 @@ def route_side_output(df: DataFrame, threshold: float = 30.0) -> tuple[DataFrame
     return df.filter(F.col("temp") >= threshold), df.filter(F.col("temp") < threshold)
 
 
-def route_below_30_side_output(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings of 30 degrees or more go to 'main', the rest to 'lower_30'."""
+def route_below_30_side_output(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Readings of 30 degrees or more go to 'main', the rest to the side
+    output 'lower_30'.
+
+    The readings are read as a stream and both outputs are written in one
+    pass, each into its own folder (``branch=main``, ``branch=lower_30``) that
+    downstream jobs can read as a stream of its own. Returns both, read back.
+    """
     configure(spark)
-    df = sensor_readings(spark, folder).filter(F.col("temp").isNotNull())
-    main, side = route_side_output(df)
-    return main.select("seq", "id", "temp", F.lit("main").alias("branch")).unionByName(
-        side.select("seq", "id", "temp", F.lit("lower_30").alias("branch"))
+    out_dir = out_dir or new_work_dir(spark, "side_output")
+    stream = stream_table(spark, folder, "sensor_readings").filter(F.col("temp").isNotNull())
+    tagged = stream.select(
+        "seq", "id", "temp", F.when(F.col("temp") >= 30.0, F.lit("main")).otherwise(F.lit("lower_30")).alias("branch")
     )
+    writer = tagged.writeStream.format("parquet").option("path", f"{out_dir}/out").partitionBy("branch")
+    run_available_now(writer, f"{out_dir}/_checkpoint")
+    return spark.read.parquet(f"{out_dir}/out").select("seq", "id", "temp", "branch")
 
 
 def connect_high_low(spark: SparkSession, folder: str, threshold: float = 30.0) -> DataFrame:

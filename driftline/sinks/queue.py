@@ -33,26 +33,3 @@ def publish(df: DataFrame, topic: str, bootstrap: str | None = None, folder: str
 def read_topic(spark, topic: str, folder: str) -> DataFrame:
     """Messages published to a folder-backed topic."""
     return spark.read.parquet(f"{folder}/{topic}")
-
-
-def kafka_source(spark, topics: str, bootstrap: str, starting: str = "latest") -> DataFrame:
-    """A topic as a stream of ``line`` strings with their queue coordinates.
-
-    Without stored progress the stream starts at the latest offsets; after a
-    restart it resumes from the checkpoint. Requires the Kafka connector.
-    """
-    raw = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap)
-        .option("subscribe", topics)
-        .option("startingOffsets", starting)
-        .load()
-    )
-    return raw.select(
-        "topic",
-        F.col("partition").alias("slot"),
-        F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("arrived"),
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("line"),
-    )
