@@ -58,3 +58,19 @@ def test_strlen_sql_function(spark):
     assert spark.sql("SELECT strLen('sensor_1') AS n, strLen('sé') AS m").first() == (8, 2)
     register_str_len(spark, "strLen16", utf16=True)
     assert spark.sql("SELECT strLen16('a\U0001F600') AS n").first()[0] == 3
+
+
+def test_csv_table_source_reads_declared_schema(spark):
+    import tempfile
+
+    from driftline.sources.files import read_csv_table
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up headerless sensor lines, one of them malformed
+    with open(f"{folder}/part.csv", "w") as fh:
+        fh.write("sensor_1,1749888000,21.5\nsensor_2,1749888001,-3.0\nbad,line,x\n")
+    df = read_csv_table(spark, folder, view="sensor_csv_file")
+    assert sorted(map(tuple, spark.sql("SELECT id, min(temp) FROM sensor_csv_file GROUP BY id").collect())) == [
+        ("sensor_1", 21.5), ("sensor_2", -3.0)
+    ]
+    assert df.schema.simpleString() == "struct<id:string,ts:bigint,temp:double>"
