@@ -13,10 +13,10 @@ are partial/final hash aggregates, so a hot sensor is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftline.operators.arrival import Running, keyed_running, micros
+from driftline.operators.arrival import micros
 from driftline.operators.event_time import (
     LATE_ACCEPTED,
     ON_TIME,
@@ -143,14 +143,20 @@ def late_window_firings(df: DataFrame, size: int, slide: int, delay: int = 2, la
     firing of a window equals its final total.
     """
     d = classify_lateness(df, size, slide, delay, lateness).filter(F.col("cls") != TOO_LATE)
-    d = d.withColumn("_t", micros("pt"))
-    on_time = d.filter(F.col("cls") == ON_TIME).groupBy("id", "w_start", "w_end").agg(F.count(F.lit(1)).alias("n0"))
-    late = d.filter(F.col("cls") == LATE_ACCEPTED)
-    late = keyed_running(late, ["id", "w_start"], ["_t", "seq"], "_t", [Running("firing_no", "count")])
-    late = late.join(on_time, ["id", "w_start", "w_end"], "left")
-    refires = late.select(
-        "id", "w_start", "w_end", "firing_no",
-        (F.coalesce(F.col("n0"), F.lit(0)) + F.col("firing_no")).alias("n"), F.col("seq").alias("trigger_seq"),
+    # One pass over the counted readings: per (id, window) the on-time count
+    # and the arrival rank of each late reading. A group is one sensor's
+    # window (bounded by the window and the lateness), never its history.
+    per_window = Window.partitionBy("id", "w_start")
+    late_rank = F.sum((F.col("cls") == LATE_ACCEPTED).cast("bigint")).over(
+        per_window.orderBy(micros("pt"), "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    d = d.withColumn("n0", F.sum((F.col("cls") == ON_TIME).cast("bigint")).over(per_window)).withColumn(
+        "firing_no", late_rank
+    )
+    on_time = d.filter(F.col("n0") > 0).select("id", "w_start", "w_end", "n0").dropDuplicates(["id", "w_start"])
+    refires = d.filter(F.col("cls") == LATE_ACCEPTED).select(
+        "id", "w_start", "w_end", "firing_no", (F.col("n0") + F.col("firing_no")).alias("n"),
+        F.col("seq").alias("trigger_seq"),
     )
     first = on_time.select(
         "id", "w_start", "w_end", F.lit(0).cast("bigint").alias("firing_no"), F.col("n0").alias("n"),
