@@ -78,3 +78,32 @@ def test_range_count_and_sessions_equal_replay(spark, rows):
                 start = t
             assert starts[i] == start
             prev = t
+
+
+READINGS = st.lists(
+    st.tuples(
+        st.sampled_from(["hot", "hot", "a"]),
+        st.integers(min_value=0, max_value=120),
+        st.integers(min_value=-3, max_value=3).map(float),
+    ),
+    min_size=1,
+    max_size=80,
+)
+
+
+@SETTINGS
+@given(rows=READINGS)
+def test_no_drop_alert_equals_sequential_replay(spark, rows):
+    from driftline.operators.alerts import ARMED, PREVIOUS, NoDropMachine, no_drop_alerts
+
+    data = [(k, c, i, v) for i, (k, c, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id string, clock long, seq long, temp double").repartition(3)
+    for mode in (ARMED, PREVIOUS):
+        got = sorted(map(tuple, no_drop_alerts(df, "id", "clock", "temp", ["seq"], 10, mode).collect()))
+        machine, want = NoDropMachine(10, mode), []
+        for key in sorted({k for k, _, _ in rows}):
+            state = [None, None]
+            for k, c, i, v in sorted((r for r in data if r[0] == key), key=lambda r: (r[1], r[2])):
+                machine.step(state, c, v, want, key)
+            machine.flush(state, want, key)
+        assert got == sorted(want), mode
