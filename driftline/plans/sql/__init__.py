@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 

@@ -1,7 +1,6 @@
 """User-function surface: table aggregate, aggregate, scalar and table functions."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from driftline.functions.udf import TempAverage, TopTwo, aggregate_with, flat_aggregate_with, java_split
 from driftline.plans.readings import two_highest_temps_per_sensor

@@ -9,7 +9,6 @@ import datetime as dt
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from driftline.plans import event_time, readings
 from driftline.plans.queue import parse_sensor_lines
