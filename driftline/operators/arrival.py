@@ -41,7 +41,9 @@ def bucket_width(df: DataFrame, time_col: str, minimum: int = 1) -> tuple[int, i
 
     One small aggregate job returns three numbers; the width is chosen so that
     the bucket count stays within ``[MIN_BUCKETS, MAX_BUCKETS]`` and a bucket
-    holds about ``TARGET_ROWS_PER_BUCKET`` rows on average.
+    holds about ``TARGET_ROWS_PER_BUCKET`` rows on average. ``df`` may be any
+    superset of the rows to be bucketed (e.g. a one-column scan of the source
+    table), since only the bounds matter for correctness.
     """
     row = df.agg(
         F.min(time_col).alias("lo"), F.max(time_col).alias("hi"), F.count(F.lit(1)).alias("n")
@@ -67,15 +69,17 @@ def prior_max(
     order: list[str],
     time_col: str,
     inclusive: bool = False,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Add, per row, the maximum of each value over all rows earlier in ``order``.
 
     ``order`` must be a total order whose first column is ``time_col`` (an
     integer time, e.g. microseconds of arrival). With ``inclusive`` the row's
     own value counts too. Nulls are ignored; with no earlier value the result
-    is null.
+    is null. ``bounds`` (with column ``time_col``) can supply the bucket
+    statistics from a cheaper superset of the rows.
     """
-    width, origin = bucket_width(df, time_col)
+    width, origin = bucket_width(df if bounds is None else bounds, time_col)
     tmp = {name: f"_v_{name}" for name in values}
     base = with_bucket(df, time_col, width, origin)
     for name, expr in values.items():
@@ -139,15 +143,18 @@ def keyed_running(
     aggs: list[Running],
     inclusive: bool = True,
     ties: bool = False,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates per key over the order ``order``.
 
     ``keys`` must be non-null. With ``inclusive`` the row itself is included
     (frame up to the current row), otherwise only earlier rows. With ``ties``
     the frame is a RANGE frame on the single column ``order[0]``, so rows with
-    equal order values share one result (SQL's default frame).
+    equal order values share one result (SQL's default frame). ``bounds``
+    (with column ``time_col``) can supply the bucket statistics from a cheaper
+    superset of the rows.
     """
-    width, origin = bucket_width(df, time_col)
+    width, origin = bucket_width(df if bounds is None else bounds, time_col)
     base = with_bucket(df, time_col, width, origin)
     tmp = {r.name: f"_v_{r.name}" for r in aggs}
     for r in aggs:

@@ -25,16 +25,20 @@ def with_watermark(
     arrival_col: str = "pt",
     tiebreak: list[str] | None = None,
     out: str = "wm",
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: highest ``ts_col`` among earlier arrivals minus ``delay``.
 
     Arrival order is ``arrival_col`` then the ``tiebreak`` columns (``seq`` by
-    default). The first arrival has no watermark (null).
+    default). The first arrival has no watermark (null). ``bounds`` is an
+    optional cheap superset of the arrivals (with ``arrival_col``) for the
+    bucket statistics.
     """
     tiebreak = tiebreak or ["seq"]
     t = "_arrival_us"
     d = df.withColumn(t, micros(arrival_col))
-    d = prior_max(d, {"_prior_ts": F.col(ts_col)}, order=[t, *tiebreak], time_col=t)
+    b = None if bounds is None else bounds.select(micros(arrival_col).alias(t))
+    d = prior_max(d, {"_prior_ts": F.col(ts_col)}, order=[t, *tiebreak], time_col=t, bounds=b)
     return d.withColumn(out, F.col("_prior_ts") - F.lit(delay)).drop("_prior_ts", t)
 
 

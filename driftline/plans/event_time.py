@@ -30,7 +30,7 @@ from driftline.operators.event_time import (
 from driftline.operators.windows import first_by, sessionize
 from driftline.plans.queue import MESSAGE_ID, valid_readings
 from driftline.session import configure, new_work_dir
-from driftline.sources.tables import sensor_readings
+from driftline.sources.tables import sensor_lines, sensor_readings
 
 FEEDS = ["gw-a", "gw-b", "gw-c"]
 
@@ -51,9 +51,9 @@ def _window_bounds() -> list:
 
 
 def windowed_max(df: DataFrame, size: int, slide: int, delay: int = 2, arrival_col: str = "pt",
-                 tiebreak: list[str] | None = None) -> DataFrame:
+                 tiebreak: list[str] | None = None, bounds: DataFrame | None = None) -> DataFrame:
     """Highest temp and count per (id, window) over readings that count."""
-    d = with_watermark(df, delay, arrival_col=arrival_col, tiebreak=tiebreak)
+    d = with_watermark(df, delay, arrival_col=arrival_col, tiebreak=tiebreak, bounds=bounds)
     d = explode_windows(d, size, slide).filter(counts_in_window(F.col("wm"), F.col("w_end")))
     g = d.groupBy("id", "w_start", "w_end").agg(F.max("temp").alias("max_temp"), F.count(F.lit(1)).alias("n"))
     return g.select("id", *_window_bounds(), "max_temp", "n")
@@ -226,4 +226,6 @@ def raw_lines_to_sliding_max(spark: SparkSession, folder: str, size: int = 30, s
     """From raw queue lines (parsed, bad lines set aside, copies dropped) to
     the sliding-window maximum, arrival order (arrived, topic, slot, offset)."""
     valid = valid_readings(spark, folder)
-    return windowed_max(valid, size, slide, delay, arrival_col="arrived", tiebreak=MESSAGE_ID)
+    # bucket statistics from a one-column scan instead of re-parsing the lines
+    bounds = sensor_lines(spark, folder).select("arrived")
+    return windowed_max(valid, size, slide, delay, arrival_col="arrived", tiebreak=MESSAGE_ID, bounds=bounds)
