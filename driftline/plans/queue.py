@@ -140,17 +140,24 @@ def union_two_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_routing_high_low(
     spark: SparkSession, folder: str, threshold: float = 30.0, out_dir: str | None = None
 ) -> DataFrame:
-    """Valid queue readings tagged 'high' (temp > threshold) or 'low', each
-    branch written to its own folder in one pass (``tag=high``, ``tag=low``)."""
+    """Valid queue readings tagged 'high' (temp > threshold) or 'low'.
+
+    The topic is read as a stream; redelivered copies are dropped by
+    streaming de-duplication on the message identity, lines are parsed and
+    bad ones left out, and each branch is written to its own folder
+    (``tag=high``, ``tag=low``) by one streaming sink. Returns both, read back.
+    """
     configure(spark)
+    use_rocksdb_state(spark)
     out_dir = out_dir or new_work_dir(spark, "routed")
-    routed = valid_readings(spark, folder).select(
+    stream = stream_table(spark, folder, "sensor_lines").dropDuplicates(MESSAGE_ID)
+    routed = parse_messages(stream).filter("ok").select(
         *MESSAGE_ID, "id", "ts", "temp",
         F.when(F.col("temp") > threshold, F.lit("high")).otherwise(F.lit("low")).alias("tag"),
     )
-    routed.write.mode("append").partitionBy("tag").parquet(out_dir)
-    back = spark.read.parquet(out_dir)
-    return back.select(*MESSAGE_ID, "id", "ts", "temp", "tag")
+    writer = routed.writeStream.format("parquet").option("path", f"{out_dir}/out").partitionBy("tag")
+    run_available_now(writer, f"{out_dir}/_checkpoint")
+    return spark.read.parquet(f"{out_dir}/out").select(*MESSAGE_ID, "id", "ts", "temp", "tag")
 
 
 def dedup_redelivered_messages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

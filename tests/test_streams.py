@@ -52,3 +52,35 @@ def test_stream_alerts_equal_batch_up_to_the_clock(spark, request, which):
     want = sorted(tuple(r) for r in no_drop_alert(spark, folder).collect() if r["alert_at"] <= clock)
     assert got == want
     assert len(want) > 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stream_jump_alerts_equal_batch_across_a_restart(spark, request, which):
+    from driftline.plans.delivery import jump_alerts_to_db
+    from driftline.sinks.jdbc import JdbcTable, derby_url
+    from driftline.sources.tables import SENSOR_LINES
+    from driftline.streaming.keyed_state import stream_jump_alerts
+
+    folder = request.getfixturevalue(which)
+    dest, work = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    lines = spark.read.parquet(f"{folder}/sensor_lines.parquet").withColumn("_t", F.unix_micros("arrived"))
+    lo, hi = lines.agg(F.min("_t"), F.max("_t")).first()
+    width = (hi - lo) // PARTS + 1
+    table = JdbcTable(
+        derby_url(f"{work}/db"), "jump_alerts",
+        {"topic": "VARCHAR(400) NOT NULL", "slot": "INTEGER NOT NULL", "msg_offset": "BIGINT NOT NULL",
+         "id": "VARCHAR(32000)", "prev_temp": "DOUBLE", "temp": "DOUBLE"},
+        ["topic", "slot", "msg_offset"],
+    )
+    table.create(spark)
+    for p in range(PARTS):
+        lines.filter(F.floor((F.col("_t") - lo) / width) == p).drop("_t").coalesce(1).write.parquet(f"{dest}/part={p}")
+        for root, _, names in os.walk(f"{dest}/part={p}"):
+            for n in names:
+                os.utime(os.path.join(root, n), (1_700_000_000 + 10 * p, 1_700_000_000 + 10 * p))
+        stream = spark.readStream.schema(SENSOR_LINES).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", "true").parquet(dest)
+        stream_jump_alerts(spark, stream, table, f"{work}/_checkpoint")
+    got = sorted(map(tuple, table.read(spark).collect()))
+    want = sorted(map(tuple, jump_alerts_to_db(spark, folder).collect()))
+    assert got == want
