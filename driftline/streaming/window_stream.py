@@ -91,3 +91,42 @@ def sliding_max_stream(
     )
     run_available_now(stream.writeStream.foreachBatch(state.apply), f"{work_dir}/_checkpoint")
     return state.windows(spark)
+
+
+def arrival_window_counts_stream(
+    spark: SparkSession, source_dir: str, work_dir: str, size: int = 10, slide: int | None = None,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Readings per sensor in tumbling or sliding windows of arrival time, as
+    a native streaming aggregation.
+
+    Arrival time only moves forward, so a zero-delay watermark on ``pt``
+    drops nothing and lets Spark evict windows once they are complete; each
+    micro-batch's updated counts are upserted into a keyed store keyed by
+    (id, window_start). Returns the windows so far.
+    """
+    from driftline.sinks.keyed_log import KeyedLog
+    from driftline.streaming.runner import use_rocksdb_state
+
+    configure(spark)
+    use_rocksdb_state(spark)
+    slide = slide or size
+    stream = (
+        spark.readStream.schema(SENSOR_READINGS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(source_dir)
+        .filter("id IS NOT NULL")
+        .withWatermark("pt", "0 seconds")
+    )
+    win = F.window("pt", f"{size} seconds", f"{slide} seconds")
+    counts = stream.groupBy("id", win.alias("w")).agg(F.count(F.lit(1)).alias("n")).select(
+        "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"
+    )
+    store = KeyedLog(f"{work_dir}/windows", ["id", "window_start"])
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        store.write(batch.sparkSession, batch, batch_id)
+
+    run_available_now(counts.writeStream.outputMode("update").foreachBatch(deliver), f"{work_dir}/_checkpoint")
+    return store.contents(spark).select("id", "window_start", "window_end", "n")

@@ -84,3 +84,21 @@ def test_stream_jump_alerts_equal_batch_across_a_restart(spark, request, which):
     got = sorted(map(tuple, table.read(spark).collect()))
     want = sorted(map(tuple, jump_alerts_to_db(spark, folder).collect()))
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_arrival_window_stream_equals_batch(spark, request, which):
+    from driftline.plans.readings import slide_proc_count, tumble_proc_count
+    from driftline.streaming.window_stream import arrival_window_counts_stream
+
+    folder = request.getfixturevalue(which)
+    dest = tempfile.mkdtemp(dir="/tmp")
+    tumble, slide = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    land(spark, folder, dest, [0])
+    arrival_window_counts_stream(spark, dest, tumble, 10)
+    arrival_window_counts_stream(spark, dest, slide, 15, 5)
+    land(spark, folder, dest, range(1, PARTS))
+    got = sorted(map(tuple, arrival_window_counts_stream(spark, dest, tumble, 10).collect()))
+    assert got == sorted(map(tuple, tumble_proc_count(spark, folder).collect()))
+    got = sorted(map(tuple, arrival_window_counts_stream(spark, dest, slide, 15, 5).collect()))
+    assert got == sorted(map(tuple, slide_proc_count(spark, folder).collect()))
