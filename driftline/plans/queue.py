@@ -28,6 +28,20 @@ def distinct_messages(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(MESSAGE_ID)
 
 
+def drop_redelivered(stream: DataFrame, redelivery_bound: str | None = None) -> DataFrame:
+    """Streaming de-duplication on the message identity.
+
+    By default every identity seen is kept in state (exact for any delay).
+    A copy carries its original ``arrived`` time, so when redeliveries are
+    known to happen within ``redelivery_bound`` (e.g. ``"1 hour"``) of the
+    first delivery, a watermark on ``arrived`` lets Spark forget identities
+    after that bound and the state stays bounded.
+    """
+    if redelivery_bound is None:
+        return stream.dropDuplicates(MESSAGE_ID)
+    return stream.withWatermark("arrived", redelivery_bound).dropDuplicatesWithinWatermark(MESSAGE_ID)
+
+
 def parse_messages(
     lines: DataFrame, min_ts: int = MIN_TS, max_ts: int = MAX_TS, strict: bool = False
 ) -> DataFrame:
@@ -160,17 +174,20 @@ def sensor_routing_high_low(
     return spark.read.parquet(f"{out_dir}/out").select(*MESSAGE_ID, "id", "ts", "temp", "tag")
 
 
-def dedup_redelivered_messages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def dedup_redelivered_messages(
+    spark: SparkSession, folder: str, out_dir: str | None = None, redelivery_bound: str | None = None
+) -> DataFrame:
     """Consume the sensor topics exactly once as a stream.
 
     Streaming de-duplication on the message identity keeps the seen
     identities in checkpointed state (RocksDB), so after a restart copies are
     still recognised; the kept messages are appended to ``<out_dir>/messages``.
+    ``redelivery_bound`` bounds the state (see ``drop_redelivered``).
     """
     configure(spark)
     use_rocksdb_state(spark)
     out_dir = out_dir or new_work_dir(spark, "messages")
-    stream = stream_table(spark, folder, "sensor_lines").dropDuplicates(MESSAGE_ID)
+    stream = drop_redelivered(stream_table(spark, folder, "sensor_lines"), redelivery_bound)
     writer = stream.writeStream.format("parquet").option("path", f"{out_dir}/messages").outputMode("append")
     run_available_now(writer, f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/messages").select(

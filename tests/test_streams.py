@@ -102,3 +102,11 @@ def test_arrival_window_stream_equals_batch(spark, request, which):
     assert got == sorted(map(tuple, tumble_proc_count(spark, folder).collect()))
     got = sorted(map(tuple, arrival_window_counts_stream(spark, dest, slide, 15, 5).collect()))
     assert got == sorted(map(tuple, slide_proc_count(spark, folder).collect()))
+
+
+def test_bounded_redelivery_state_gives_the_same_messages(spark, small):
+    from driftline.plans.queue import dedup_redelivered_messages
+
+    exact = sorted(map(tuple, dedup_redelivered_messages(spark, small).collect()))
+    bounded = sorted(map(tuple, dedup_redelivered_messages(spark, small, redelivery_bound="1 hour").collect()))
+    assert bounded == exact
