@@ -77,24 +77,6 @@ def register_split_parts(spark: SparkSession, name: str = "split_parts", native:
         spark.udtf.register(name, SplitParts)
 
 
-def temp_average_udaf():
-    """Grouped-aggregate pandas UDF with a (sum, count) accumulator.
-
-    Spark hands each group's values to it in Arrow batches; nulls are skipped
-    as SQL aggregates do, and a group without values gives null.
-    """
-
-    @pandas_udf("double")
-    def temp_avg(v: pd.Series) -> float | None:
-        acc_sum, acc_n = 0.0, 0
-        values = v.dropna()
-        acc_sum += float(values.sum())
-        acc_n += int(values.count())
-        return acc_sum / acc_n if acc_n else None
-
-    return temp_avg
-
-
 def per_task_flat_map(
     setup: Callable[[], object],
     process: Callable[[object, pd.DataFrame], pd.DataFrame],

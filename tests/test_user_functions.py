@@ -73,3 +73,19 @@ def test_csv_table_source_reads_declared_schema(spark):
         ("sensor_1", 21.5), ("sensor_2", -3.0)
     ]
     assert df.schema.simpleString() == "struct<id:string,ts:bigint,temp:double>"
+
+
+def test_python_and_native_split_parts_agree(spark):
+    from driftline.functions.udf import register_split_parts
+
+    register_split_parts(spark, "split_parts_native")
+    register_split_parts(spark, "split_parts_py", native=False)
+    # made-up ids with leading, doubled and trailing underscores
+    ids = ["sensor_1", "_a__b_", "", "__", "sénsor_1042_b", None]
+    spark.createDataFrame([(i, v) for i, v in enumerate(ids)], "seq long, id string").createOrReplaceTempView("ids_t")
+    q = "SELECT r.seq, p.pos, p.part, p.len FROM ids_t r, LATERAL {}(r.id) p"
+    native = sorted(map(tuple, spark.sql(q.format("split_parts_native")).collect()))
+    python = sorted(map(tuple, spark.sql(q.format("split_parts_py")).collect()))
+    assert native == python
+    assert [r for r in native if r[0] == 0] == [(0, 0, "sensor", 6), (0, 1, "1", 1)]
+    assert [r for r in native if r[0] == 3] == []

@@ -16,10 +16,6 @@ from driftline.plans.queue import parse_sensor_lines
 UTC = dt.timezone.utc
 
 
-def ts_(s):
-    return dt.datetime.fromtimestamp(s, UTC).replace(tzinfo=None)
-
-
 @pytest.fixture
 def readings_folder(spark):
     def make(rows):
