@@ -14,7 +14,7 @@ from driftline.operators.arrival import BUCKET, Running, bucket_width, keyed_run
 
 def sessionize(
     df: DataFrame, keys: list[str], t_col: str, gap: int, tiebreak: list[str] | None = None,
-    out: str = "session_start",
+    out: str = "session_start", bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the time of the first row of the row's session.
 
@@ -26,11 +26,15 @@ def sessionize(
     """
     tiebreak = tiebreak or ["seq"]
     order = [t_col, *tiebreak]
-    d = keyed_running(df, keys, order, t_col, [Running("_prev_t", "max", F.col(t_col))], inclusive=False)
+    # both passes bucket the same times: take the statistics once, from the input
+    bounds = bounds if bounds is not None else df.select(t_col)
+    d = keyed_running(df, keys, order, t_col, [Running("_prev_t", "max", F.col(t_col))], inclusive=False,
+                      bounds=bounds)
     d = d.withColumn(
         "_starts", F.when(F.col("_prev_t").isNull() | (F.col(t_col) - F.col("_prev_t") > gap), F.col(t_col))
     )
-    d = keyed_running(d, keys, order, t_col, [Running(out, "max", F.col("_starts"))], inclusive=True)
+    d = keyed_running(d, keys, order, t_col, [Running(out, "max", F.col("_starts"))], inclusive=True,
+                      bounds=bounds)
     return d.drop("_prev_t", "_starts")
 
 

@@ -103,9 +103,10 @@ def session_event_count(spark: SparkSession, folder: str, gap: int = 5, delay: i
     """Event-time sessions per sensor (gap 5 s) over readings not dropped as
     late; a reading is late when its own session would already have closed
     behind the watermark (``ts + gap <= wm``)."""
-    d = with_watermark(_readings(spark, folder), delay)
+    readings = _readings(spark, folder)
+    d = with_watermark(readings, delay)
     d = d.filter(F.col("wm").isNull() | (F.col("ts") + gap > F.col("wm"))).withColumn("_t", micros("pt"))
-    s = sessionize(d, ["id"], "ts", gap, tiebreak=["_t", "seq"])
+    s = sessionize(d, ["id"], "ts", gap, tiebreak=["_t", "seq"], bounds=readings.select("ts"))
     g = s.groupBy("id", "session_start").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("_last"))
     return g.select(
         "id", F.timestamp_seconds("session_start").alias("window_start"),

@@ -195,10 +195,13 @@ def _top_two_so_far(df: DataFrame) -> DataFrame:
     readings before it)``, so both ranks are prefix maxima: two bucketed
     passes, no per-sensor sort of the whole history.
     """
-    d = keyed_running(df, ["id"], ARRIVAL, "_t", [Running("_m1_before", "max", F.col("temp"))], inclusive=False)
+    bounds = df.select("_t")
+    d = keyed_running(df, ["id"], ARRIVAL, "_t", [Running("_m1_before", "max", F.col("temp"))], inclusive=False,
+                      bounds=bounds)
     d = d.withColumn("_z", F.least(F.col("temp"), F.col("_m1_before")))
     d = d.withColumn("_z", F.when(F.col("_m1_before").isNotNull(), F.col("_z")))
-    d = keyed_running(d, ["id"], ARRIVAL, "_t", [Running("_m2_before", "max", F.col("_z"))], inclusive=False)
+    d = keyed_running(d, ["id"], ARRIVAL, "_t", [Running("_m2_before", "max", F.col("_z"))], inclusive=False,
+                      bounds=bounds)
     return d.withColumn("_m1_after", F.greatest("_m1_before", "temp")).withColumn(
         "_m2_after", F.greatest("_m2_before", "_z")
     )
