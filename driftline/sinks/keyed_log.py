@@ -13,11 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from driftline.sinks.parts import write_part_once
 
 
 class KeyedLog:
@@ -28,12 +24,8 @@ class KeyedLog:
     def write(self, spark: SparkSession, df: DataFrame, batch_id: int, order: str | None = None) -> bool:
         """Write one batch of upserts; within the batch, the row with the
         largest ``order`` wins for a key. Returns False for a replayed batch."""
-        part = f"{self.path}/batch={batch_id}"
-        if _exists(spark, f"{part}/_SUCCESS"):
-            return False
         rows = df.withColumn("_order", F.col(order) if order else F.lit(0))
-        rows.write.mode("overwrite").parquet(part)
-        return True
+        return write_part_once(spark, rows, f"{self.path}/batch={batch_id}")
 
     def append(self, spark: SparkSession, df: DataFrame, batch_id: int) -> bool:
         """Write one batch of documents without identity (pure appends)."""

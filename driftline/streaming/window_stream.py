@@ -24,16 +24,12 @@ from pyspark.sql import functions as F
 
 from driftline.operators.event_time import counts_in_window, explode_windows, with_watermark
 from driftline.session import configure
+from driftline.sinks.parts import exists as _exists
+from driftline.sinks.parts import write_part_once
 from driftline.sources.tables import SENSOR_READINGS
 from driftline.streaming.runner import run_available_now
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class SlidingMaxState:
     def __init__(self, state_dir: str, size: int = 30, slide: int = 5, delay: int = 2):
         self.state_dir = state_dir.rstrip("/")
@@ -56,12 +52,11 @@ class SlidingMaxState:
                 d = d.withColumn("wm", F.greatest(F.col("wm"), F.lit(carry - self.delay)))
             d = explode_windows(d, self.size, self.slide).filter(counts_in_window(F.col("wm"), F.col("w_end")))
             part = d.groupBy("id", "w_start").agg(F.max("temp").alias("max_temp"), F.count(F.lit(1)).alias("n"))
-            part.write.mode("overwrite").parquet(f"{self.state_dir}/windows/batch={batch_id}")
+            write_part_once(spark, part, f"{self.state_dir}/windows/batch={batch_id}")
             batch_max = kept.agg(F.max("ts")).first()[0]
             new_clock = max(v for v in (carry, batch_max) if v is not None) if (carry, batch_max) != (None, None) else None
-            spark.createDataFrame([(new_clock,)], "max_ts long").write.mode("overwrite").parquet(
-                f"{self.state_dir}/clock/batch={batch_id}"
-            )
+            clock = spark.createDataFrame([(new_clock,)], "max_ts long")
+            write_part_once(spark, clock, f"{self.state_dir}/clock/batch={batch_id}")
         finally:
             kept.unpersist()
 
