@@ -89,3 +89,19 @@ def test_python_and_native_split_parts_agree(spark):
     assert native == python
     assert [r for r in native if r[0] == 0] == [(0, 0, "sensor", 6), (0, 1, "1", 1)]
     assert [r for r in native if r[0] == 3] == []
+
+
+def test_bulk_requests_carry_action_and_document_lines(spark):
+    import json
+    import tempfile
+
+    from driftline.sinks.search_index import read_requests, send_bulk
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    docs = spark.createDataFrame([("sensor_1", '{"sensor_1":"21.5"}'), ("sensor_2", '{"sensor_2":"-3.0"}')], "id string, doc string")
+    send_bulk(docs, "doc", id_col="id", index="maxima", folder=f"{folder}/with_id", keep=["id"])
+    send_bulk(docs, "doc", index="readings", folder=f"{folder}/append")
+    with_id = {r["id"]: json.loads(r["action"]) for r in read_requests(spark, f"{folder}/with_id").collect()}
+    assert with_id["sensor_1"] == {"index": {"_index": "maxima", "_id": "sensor_1"}}
+    appended = [json.loads(r["action"]) for r in read_requests(spark, f"{folder}/append").collect()]
+    assert appended == [{"index": {"_index": "readings"}}] * 2
