@@ -107,3 +107,24 @@ def test_no_drop_alert_equals_sequential_replay(spark, rows):
                 machine.step(state, c, v, want, key)
             machine.flush(state, want, key)
         assert got == sorted(want), mode
+
+
+def test_hot_key_is_spread_over_buckets(spark):
+    """One key holds a third of the rows (made-up readings, one per
+    millisecond); no (key, bucket) group of the running aggregate holds more
+    than a few percent of that key, and results are still exact."""
+    from driftline.operators.arrival import BUCKET, bucket_width, with_bucket
+
+    n = 30_000
+    df = spark.range(n).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("k"),
+        (F.col("id") * 1000).alias("t"),
+    )
+    width, origin = bucket_width(df, "t")
+    groups = with_bucket(df, "t", width, origin).groupBy("k", BUCKET).count()
+    largest_hot = groups.filter("k = 'hot'").agg(F.max("count")).first()[0]
+    assert largest_hot <= (n // 3) * 0.05
+    out = keyed_running(df, ["k"], ["t", "seq"], "t", [Running("n", "count")])
+    last_hot = out.filter("k = 'hot'").agg(F.max("n")).first()[0]
+    assert last_hot == n // 3
