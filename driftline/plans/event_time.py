@@ -144,27 +144,27 @@ def late_window_firings(df: DataFrame, size: int, slide: int, delay: int = 2, la
     firing of a window equals its final total.
     """
     d = classify_lateness(df, size, slide, delay, lateness).filter(F.col("cls") != TOO_LATE)
-    # One pass over the counted readings: per (id, window) the on-time count
-    # and the arrival rank of each late reading. A group is one sensor's
-    # window (bounded by the window and the lateness), never its history.
+    # One window pass per (id, window): on-time readings rank first in arrival
+    # order, then the late ones; a group is one sensor's window (bounded by
+    # the window and the lateness), never its history. The first on-time
+    # reading carries the first firing, every late reading one refiring.
     per_window = Window.partitionBy("id", "w_start")
-    late_rank = F.sum((F.col("cls") == LATE_ACCEPTED).cast("bigint")).over(
-        per_window.orderBy(micros("pt"), "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    ranked = per_window.orderBy((F.col("cls") != ON_TIME), micros("pt"), "seq")
     d = d.withColumn("n0", F.sum((F.col("cls") == ON_TIME).cast("bigint")).over(per_window)).withColumn(
-        "firing_no", late_rank
-    )
-    on_time = d.filter(F.col("n0") > 0).select("id", "w_start", "w_end", "n0").dropDuplicates(["id", "w_start"])
-    refires = d.filter(F.col("cls") == LATE_ACCEPTED).select(
-        "id", "w_start", "w_end", "firing_no", (F.col("n0") + F.col("firing_no")).alias("n"),
-        F.col("seq").alias("trigger_seq"),
+        "rk", F.row_number().over(ranked).cast("bigint")
     )
-    first = on_time.select(
-        "id", "w_start", "w_end", F.lit(0).cast("bigint").alias("firing_no"), F.col("n0").alias("n"),
-        F.lit(None).cast("bigint").alias("trigger_seq"),
+    firing = "struct<firing_no:bigint,n:bigint,trigger_seq:bigint>"
+    first = F.struct(F.lit(0).cast("bigint").alias("firing_no"), F.col("n0").alias("n"),
+                     F.lit(None).cast("bigint").alias("trigger_seq"))
+    refire = F.struct((F.col("rk") - F.col("n0")).alias("firing_no"), F.col("rk").alias("n"),
+                      F.col("seq").alias("trigger_seq"))
+    events = (
+        F.when((F.col("cls") == ON_TIME) & (F.col("rk") == 1), F.array(first))
+        .when(F.col("cls") == LATE_ACCEPTED, F.array(refire))
+        .otherwise(F.array().cast(f"array<{firing}>"))
     )
-    both = first.unionByName(refires)
-    return both.select("id", *_window_bounds(), "firing_no", "n", "trigger_seq")
+    out = d.select("id", "w_start", "w_end", F.explode(events).alias("f"))
+    return out.select("id", *_window_bounds(), "f.firing_no", "f.n", "f.trigger_seq")
 
 
 def allowed_lateness_firings(spark: SparkSession, folder: str, size: int = 5, delay: int = 2, lateness: int = 2) -> DataFrame:
