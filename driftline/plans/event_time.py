@@ -129,9 +129,24 @@ def late_window_totals(df: DataFrame, size: int, slide: int, delay: int = 2, lat
     return g.select("id", *_window_bounds(), "n", "late_n")
 
 
-def allowed_lateness_tumble(spark: SparkSession, folder: str, size: int = 5, delay: int = 2, lateness: int = 2) -> DataFrame:
-    """Tumbling-window counts with 2 s of allowed lateness (final totals)."""
-    return late_window_totals(_readings(spark, folder), size, size, delay, lateness)
+def allowed_lateness_tumble(
+    spark: SparkSession, folder: str, size: int = 5, delay: int = 2, lateness: int = 2, out_dir: str | None = None
+) -> DataFrame:
+    """Tumbling-window counts with 2 s of allowed lateness.
+
+    The window firings (the on-time total, then an updated total each time a
+    late reading is accepted) are written to ``<out_dir>/firings`` as the
+    emitted changelog; the returned final totals are its fold: the last
+    firing of every window, whose number is the count of late readings.
+    """
+    out_dir = out_dir or new_work_dir(spark, "late_windows")
+    firings = late_window_firings(_readings(spark, folder), size, size, delay, lateness)
+    firings.write.mode("append").parquet(f"{out_dir}/firings")
+    emitted = spark.read.parquet(f"{out_dir}/firings")
+    last = F.max_by(F.struct("n", "firing_no"), "firing_no")
+    return emitted.groupBy("id", "window_start", "window_end").agg(last.alias("l")).select(
+        "id", "window_start", "window_end", F.col("l.n").alias("n"), F.col("l.firing_no").alias("late_n")
+    )
 
 
 def late_window_firings(df: DataFrame, size: int, slide: int, delay: int = 2, lateness: int = 2) -> DataFrame:

@@ -66,3 +66,23 @@ def send_bulk(
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The documents recorded by ``send_bulk`` in ``folder``."""
     return spark.read.parquet(folder)
+
+
+def send_bulk_batch(spark: SparkSession, docs: DataFrame, folder: str, batch_id: int, **kwargs) -> bool:
+    """``send_bulk`` into ``<folder>/batch=<id>`` once: a replayed batch that
+    was already recorded sends nothing again."""
+    from driftline.sinks.parts import committed
+
+    part = f"{folder}/batch={batch_id}"
+    if committed(spark, part):
+        return False
+    send_bulk(docs, folder=part, **kwargs)
+    return True
+
+
+def index_documents(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """The index after recorded upserts: per document identity (``key``, the
+    column sent as ``_id``), the document of the latest batch."""
+    requests = spark.read.parquet(folder)
+    latest = F.max_by(F.col("doc"), F.col("batch"))
+    return requests.groupBy(key).agg(latest.alias("doc"))
