@@ -105,3 +105,41 @@ def test_bulk_requests_carry_action_and_document_lines(spark):
     assert with_id["sensor_1"] == {"index": {"_index": "maxima", "_id": "sensor_1"}}
     appended = [json.loads(r["action"]) for r in read_requests(spark, f"{folder}/append").collect()]
     assert appended == [{"index": {"_index": "readings"}}] * 2
+
+
+class RecordingClient:
+    """A key-value client made up for the test: it appends every batch it
+    receives to a file, one JSON object per batch."""
+
+    def __init__(self, folder):
+        import uuid
+
+        self.path = f"{folder}/{uuid.uuid4().hex}.jsonl"
+        self.fh = open(self.path, "a")
+
+    def set_many(self, pairs):
+        import json
+
+        self.fh.write(json.dumps(pairs) + "\n")
+
+    def close(self):
+        self.fh.close()
+
+
+def test_kv_writes_go_out_in_batches(spark):
+    import glob
+    import json
+    import tempfile
+
+    from driftline.sinks.kv_store import write_in_batches
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(f"line {i % 700}", f"line {i % 700}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, v string").repartition(4)
+    write_in_batches(df, lambda: RecordingClient(folder), batch_size=100)
+    batches = [json.loads(line) for path in glob.glob(f"{folder}/*.jsonl") for line in open(path)]
+    assert all(len(b) <= 100 for b in batches)
+    store = {}
+    for b in batches:
+        store.update(b)
+    assert len(store) == 700 and all(k == v for k, v in store.items())
