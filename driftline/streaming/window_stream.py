@@ -1,20 +1,22 @@
-"""Sliding-window maximum as a restartable stream with an exact watermark.
+"""Event-time windows as restartable streams with an exact watermark.
 
 Spark's native watermark advances once per micro-batch. Here every reading
 sees the highest event time among *all earlier arrivals*, exactly as the
-batch job defines it, however the input is cut into micro-batches:
+batch jobs define it, however the input is cut into micro-batches:
 
 * each micro-batch gets the carried-in clock (highest event time of all
   earlier batches) from a small per-batch clock log;
 * inside the batch the bucketed prefix maximum gives each row its watermark;
-* readings are assigned to their windows and aggregated per (id, window)
-  into a partial result written as the batch's own part;
-* the store's windows are the merge (max, sum) of all parts.
-
-Parts are numbered by batch id and written before the batch's clock entry,
-so a batch replayed after a failure overwrites its own part and nothing
-counts twice. Micro-batches must follow arrival order (files landed in
-arrival order, or queue partitions read in offset order).
+* readings are assigned to their windows, classified (on time, accepted
+  late, too late) and aggregated per (id, window) into the batch's own part;
+  too-late readings go to a side output, and the updated totals of the
+  windows the batch touched are emitted as that batch's changelog;
+* the windows are the merge (max, sum) of all parts.
+
+Parts are numbered by batch id, written once, and the clock entry comes
+last, so a batch replayed after a failure adds nothing twice. Micro-batches
+must follow arrival order (files landed in arrival order, or queue
+partitions read in offset order).
 """
 
 from __future__ import annotations
@@ -22,7 +24,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.operators.event_time import counts_in_window, explode_windows, with_watermark
+from driftline.operators.event_time import (
+    LATE_ACCEPTED,
+    TOO_LATE,
+    explode_windows,
+    lateness_class,
+    with_watermark,
+)
 from driftline.session import configure
 from driftline.sinks.parts import exists as _exists
 from driftline.sinks.parts import write_part_once
@@ -30,10 +38,21 @@ from driftline.sources.tables import SENSOR_READINGS
 from driftline.streaming.runner import run_available_now
 
 
-class SlidingMaxState:
-    def __init__(self, state_dir: str, size: int = 30, slide: int = 5, delay: int = 2):
+class EventWindowState:
+    """Window totals of a stream under the exact per-reading watermark.
+
+    ``lateness`` seconds after a window's end its late readings are still
+    accepted (and reported as ``late_n``); later ones go to the side output
+    ``<state_dir>/too_late``. Every micro-batch also writes the updated totals
+    of the windows it touched to ``<state_dir>/updates`` (the emitted
+    changelog).
+    """
+
+    def __init__(self, state_dir: str, size: int = 30, slide: int = 5, delay: int = 2, lateness: int = 0,
+                 need_temp: bool = True):
         self.state_dir = state_dir.rstrip("/")
-        self.size, self.slide, self.delay = size, slide, delay
+        self.size, self.slide, self.delay, self.lateness = size, slide, delay, lateness
+        self.need_temp = need_temp
 
     def _carry(self, spark: SparkSession, batch_id: int):
         clock = f"{self.state_dir}/clock"
@@ -44,40 +63,56 @@ class SlidingMaxState:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        kept = batch.filter("id IS NOT NULL AND temp IS NOT NULL").select("seq", "id", "ts", "temp", "pt").persist()
+        keep = "id IS NOT NULL AND temp IS NOT NULL" if self.need_temp else "id IS NOT NULL"
+        kept = batch.filter(keep).select("seq", "id", "ts", "temp", "pt").persist()
         try:
             carry = self._carry(spark, batch_id)
             d = with_watermark(kept, self.delay)
             if carry is not None:
                 d = d.withColumn("wm", F.greatest(F.col("wm"), F.lit(carry - self.delay)))
-            d = explode_windows(d, self.size, self.slide).filter(counts_in_window(F.col("wm"), F.col("w_end")))
-            part = d.groupBy("id", "w_start").agg(F.max("temp").alias("max_temp"), F.count(F.lit(1)).alias("n"))
+            d = explode_windows(d, self.size, self.slide)
+            d = d.withColumn("cls", lateness_class(F.col("wm"), F.col("w_end"), self.lateness)).persist()
+            counted = d.filter(F.col("cls") != TOO_LATE)
+            part = counted.groupBy("id", "w_start").agg(
+                F.max("temp").alias("max_temp"), F.count(F.lit(1)).alias("n"),
+                F.sum((F.col("cls") == LATE_ACCEPTED).cast("bigint")).alias("late_n"),
+            )
             write_part_once(spark, part, f"{self.state_dir}/windows/batch={batch_id}")
+            too_late = d.groupBy("seq", "id", "ts", "wm").agg(
+                F.min((F.col("cls") == TOO_LATE).cast("int")).alias("all_too_late")
+            ).filter("all_too_late = 1").drop("all_too_late")
+            write_part_once(spark, too_late, f"{self.state_dir}/too_late/batch={batch_id}")
+            touched = part.select("id", "w_start")
+            so_far = self._merge(spark.read.parquet(f"{self.state_dir}/windows").filter(F.col("batch") <= batch_id))
+            write_part_once(spark, so_far.join(touched, ["id", "w_start"], "left_semi"),
+                            f"{self.state_dir}/updates/batch={batch_id}")
+            d.unpersist()
             batch_max = kept.agg(F.max("ts")).first()[0]
-            new_clock = max(v for v in (carry, batch_max) if v is not None) if (carry, batch_max) != (None, None) else None
-            clock = spark.createDataFrame([(new_clock,)], "max_ts long")
+            values = [v for v in (carry, batch_max) if v is not None]
+            clock = spark.createDataFrame([(max(values) if values else None,)], "max_ts long")
             write_part_once(spark, clock, f"{self.state_dir}/clock/batch={batch_id}")
         finally:
             kept.unpersist()
 
+    def _merge(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy("id", "w_start").agg(
+            F.max("max_temp").alias("max_temp"), F.sum("n").cast("bigint").alias("n"),
+            F.sum("late_n").cast("bigint").alias("late_n"),
+        )
+
     def windows(self, spark: SparkSession) -> DataFrame:
-        parts = spark.read.parquet(f"{self.state_dir}/windows")
-        g = parts.groupBy("id", "w_start").agg(F.max("max_temp").alias("max_temp"), F.sum("n").alias("n"))
+        g = self._merge(spark.read.parquet(f"{self.state_dir}/windows"))
         return g.select(
             "id", F.timestamp_seconds("w_start").alias("window_start"),
-            F.timestamp_seconds(F.col("w_start") + self.size).alias("window_end"),
-            "max_temp", F.col("n").cast("bigint").alias("n"),
+            F.timestamp_seconds(F.col("w_start") + self.size).alias("window_end"), "max_temp", "n", "late_n",
         )
 
+    def too_late(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.state_dir}/too_late").select("seq", "id", "ts", "wm")
 
-def sliding_max_stream(
-    spark: SparkSession, source_dir: str, work_dir: str, size: int = 30, slide: int = 5, delay: int = 2,
-    files_per_batch: int = 1,
-) -> DataFrame:
-    """Run (or resume) the stream over reading files in ``source_dir`` and
-    return the windows so far: id, window_start, window_end, max_temp, n."""
+
+def _run(spark: SparkSession, source_dir: str, work_dir: str, state: EventWindowState, files_per_batch: int) -> None:
     configure(spark)
-    state = SlidingMaxState(f"{work_dir}/state", size, slide, delay)
     stream = (
         spark.readStream.schema(SENSOR_READINGS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -85,7 +120,31 @@ def sliding_max_stream(
         .parquet(source_dir)
     )
     run_available_now(stream.writeStream.foreachBatch(state.apply), f"{work_dir}/_checkpoint")
-    return state.windows(spark)
+
+
+def late_window_stream(
+    spark: SparkSession, source_dir: str, work_dir: str, size: int = 5, slide: int | None = None, delay: int = 2,
+    lateness: int = 2, files_per_batch: int = 1,
+) -> tuple[DataFrame, DataFrame]:
+    """Run (or resume) window counts with allowed lateness over reading files.
+
+    Returns the window totals so far (id, window_start, window_end, n, late_n)
+    and the side output of readings no window accepted (seq, id, ts, wm).
+    """
+    state = EventWindowState(f"{work_dir}/state", size, slide or size, delay, lateness, need_temp=False)
+    _run(spark, source_dir, work_dir, state, files_per_batch)
+    return state.windows(spark).select("id", "window_start", "window_end", "n", "late_n"), state.too_late(spark)
+
+
+def sliding_max_stream(
+    spark: SparkSession, source_dir: str, work_dir: str, size: int = 30, slide: int = 5, delay: int = 2,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Run (or resume) the stream over reading files in ``source_dir`` and
+    return the windows so far: id, window_start, window_end, max_temp, n."""
+    state = EventWindowState(f"{work_dir}/state", size, slide, delay, lateness=0, need_temp=True)
+    _run(spark, source_dir, work_dir, state, files_per_batch)
+    return state.windows(spark).select("id", "window_start", "window_end", "max_temp", "n")
 
 
 def arrival_window_counts_stream(

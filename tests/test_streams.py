@@ -110,3 +110,18 @@ def test_bounded_redelivery_state_gives_the_same_messages(spark, small):
     exact = sorted(map(tuple, dedup_redelivered_messages(spark, small).collect()))
     bounded = sorted(map(tuple, dedup_redelivered_messages(spark, small, redelivery_bound="1 hour").collect()))
     assert bounded == exact
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_late_window_stream_equals_batch_across_restarts(spark, request, which):
+    from driftline.plans.event_time import allowed_lateness_tumble, late_rows_side_output
+    from driftline.streaming.window_stream import late_window_stream
+
+    folder = request.getfixturevalue(which)
+    dest, work = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    for p in range(PARTS):
+        land(spark, folder, dest, [p])
+        totals, late = late_window_stream(spark, dest, work)
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, allowed_lateness_tumble(spark, folder).collect()))
+    assert sorted(map(tuple, late.collect())) == sorted(map(tuple, late_rows_side_output(spark, folder).collect()))
+    assert late.count() > 0
