@@ -125,3 +125,17 @@ def test_late_window_stream_equals_batch_across_restarts(spark, request, which):
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, allowed_lateness_tumble(spark, folder).collect()))
     assert sorted(map(tuple, late.collect())) == sorted(map(tuple, late_rows_side_output(spark, folder).collect()))
     assert late.count() > 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_top_two_changelog_stream_equals_batch(spark, request, which):
+    from driftline.plans.readings import two_highest_changelog
+    from driftline.streaming.keyed_state import stream_top_two_changelog
+
+    folder = request.getfixturevalue(which)
+    dest, work = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    land(spark, folder, dest, [0])
+    stream_top_two_changelog(spark, dest, work)
+    land(spark, folder, dest, range(1, PARTS))
+    got = sorted(map(tuple, stream_top_two_changelog(spark, dest, work).collect()))
+    assert got == sorted(map(tuple, two_highest_changelog(spark, folder).collect()))
