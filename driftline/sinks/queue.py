@@ -12,9 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.sinks.parts import write_part_once
 
-def publish(df: DataFrame, topic: str, bootstrap: str | None = None, folder: str | None = None) -> None:
-    """Publish the ``key`` and ``value`` columns of ``df`` to ``topic``."""
+
+def publish(
+    df: DataFrame, topic: str, bootstrap: str | None = None, folder: str | None = None, batch_id: int | None = None
+) -> None:
+    """Publish the ``key`` and ``value`` columns of ``df`` to ``topic``.
+
+    With a folder and a ``batch_id`` (a micro-batch), the batch is published
+    into its own part once, so a replayed batch is not published again; a
+    broker gets at-least-once delivery.
+    """
     if bootstrap:
         (
             df.select(F.col("key").cast("string"), F.col("value").cast("string"))
@@ -27,7 +36,11 @@ def publish(df: DataFrame, topic: str, bootstrap: str | None = None, folder: str
         return
     if folder is None:
         raise ValueError("either a broker address or a topic folder is needed")
-    df.withColumn("topic_out", F.lit(topic)).write.mode("append").parquet(f"{folder}/{topic}")
+    rows = df.withColumn("topic_out", F.lit(topic))
+    if batch_id is None:
+        rows.write.mode("append").parquet(f"{folder}/{topic}")
+    else:
+        write_part_once(df.sparkSession, rows, f"{folder}/{topic}/batch={batch_id}")
 
 
 def read_topic(spark, topic: str, folder: str) -> DataFrame:
