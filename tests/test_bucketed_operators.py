@@ -128,3 +128,28 @@ def test_hot_key_is_spread_over_buckets(spark):
     out = keyed_running(df, ["k"], ["t", "seq"], "t", [Running("n", "count")])
     last_hot = out.filter("k = 'hot'").agg(F.max("n")).first()[0]
     assert last_hot == n // 3
+
+
+ARRIVALS = st.lists(
+    st.tuples(st.integers(min_value=0, max_value=30), st.integers(min_value=100, max_value=140)),
+    min_size=1,
+    max_size=60,
+)
+
+
+@SETTINGS
+@given(rows=ARRIVALS)
+def test_watermark_equals_replay(spark, rows):
+    import datetime as dt
+
+    from driftline.operators.event_time import with_watermark
+
+    base = dt.datetime(2025, 6, 14, 8, 0, 0, tzinfo=dt.timezone.utc)
+    data = [(i, "s", ts, base + dt.timedelta(seconds=pt)) for i, (pt, ts) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, id string, ts long, pt timestamp").repartition(3)
+    got = {r["seq"]: r["wm"] for r in with_watermark(df, 2).collect()}
+    order = sorted(range(len(rows)), key=lambda i: (rows[i][0], i))
+    best = None
+    for i in order:
+        assert got[i] == (None if best is None else best - 2)
+        best = rows[i][1] if best is None else max(best, rows[i][1])
