@@ -2,11 +2,14 @@
 
 Vectors are dealt by hash into shards of about SHARD_ROWS, so one that occurs very
 often is spread over all of them. Each shard gets a directed graph: every vector is
-linked to neighbours that a greedy search from the shard's centre met on its way,
+linked to neighbours that a greedy search met on its way,
 thinned by relaxed distance pruning, which drops a candidate that lies much closer
 to a neighbour already taken. Queries run a beam search in every shard; the best
 hits are scored again in double precision and merged.
 
+Searches start at several points that lie far apart: from one start, a dense group
+of nearly equal vectors could fill the whole beam and hide all others.
+
 Inner products turn into Euclidean distances by one more coordinate that brings all
 vectors of a shard to the same norm.
 """
@@ -27,13 +30,14 @@ DEGREE = 32
 BUILD_BEAM = 48
 SEARCH_BEAM = 96
 RELAXATION = 1.2
+STARTS = 32
 
 
 def _squares(points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", points, points)
 
 
-def beam_search(points: np.ndarray, links: np.ndarray, start: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def beam_search(points: np.ndarray, links: np.ndarray, starts: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """The beam nearest points found for each query, nearest first, with distances.
 
     links[i] holds the neighbours of point i, filled up with -1; places without a
@@ -44,10 +48,11 @@ def beam_search(points: np.ndarray, links: np.ndarray, start: int, queries: np.n
     ids = np.full((n, beam), -1, dtype=np.int64)
     far = np.full((n, beam), np.inf, dtype=np.float32)
     done = np.ones((n, beam), dtype=bool)
-    ids[:, 0], done[:, 0] = start, False
-    far[:, 0] = norms[start] - 2 * queries @ points[start]
+    first = slice(0, len(starts))
+    ids[:, first], done[:, first] = starts, False
+    far[:, first] = norms[starts] - 2 * queries @ points[starts].T
     seen = np.zeros((n, len(points)), dtype=bool)
-    seen[:, start] = True
+    seen[:, starts] = True
     while len(active := np.flatnonzero(~done.all(axis=1))):
         at = np.argmin(np.where(done[active], np.inf, far[active]), axis=1)
         node = ids[active, at]
@@ -96,27 +101,40 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     return out
 
 
-def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM, relaxation: float = RELAXATION) -> tuple[np.ndarray, int]:
-    """Links of every point and the point where searches start.
+def far_apart(points: np.ndarray, count: int) -> np.ndarray:
+    """The point nearest the centre, then each time the one farthest from all chosen."""
+    gap = np.square(points - points.mean(axis=0)).sum(axis=1)
+    chosen = [int(np.argmin(gap))]
+    gap = np.full(len(points), np.inf)
+    while len(chosen) < min(count, len(points)):
+        gap = np.minimum(gap, np.square(points - points[chosen[-1]]).sum(axis=1))
+        gap[chosen[-1]] = -1
+        chosen.append(int(np.argmax(gap)))
+    return np.array(chosen)
+
+
+def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM, relaxation: float = RELAXATION) -> tuple[np.ndarray, np.ndarray]:
+    """Links of every point and the points where searches start.
 
     Points are added in groups that double the graph, each searched in what stands so
     far; a second pass over all points then renews their links.
     """
     n = len(points)
-    start = int(np.argmin(np.square(points - points.mean(axis=0)).sum(axis=1)))
+    starts = far_apart(points, STARTS)
     links = np.full((n, degree), -1, dtype=np.int64)
     order = np.random.default_rng(n).permutation(n)
-    order = np.concatenate([[start], order[order != start]])
-    groups, at = [], 1
+    order = np.concatenate([starts, order[~np.isin(order, starts)]])
+    groups, at = [starts], len(starts)
     while at < n:
         groups.append(order[at : at + min(at, 500)])
         at += len(groups[-1])
     groups += [order[i : i + 500] for i in range(0, n, 500)]
     for group in groups:
-        found, _ = beam_search(points, links, start, points[group], beam)
+        found, _ = beam_search(points, links, starts, points[group], beam)
+        found = np.concatenate([found, np.broadcast_to(starts, (len(group), len(starts)))], axis=1)
         links[group] = robust_prune(points, group, np.concatenate([found, links[group]], axis=1), degree, relaxation)
         _link_back(points, links, group, degree, relaxation)
-    return links, start
+    return links, starts
 
 
 def _link_back(points: np.ndarray, links: np.ndarray, group: np.ndarray, degree: int, relaxation: float) -> None:
@@ -147,13 +165,13 @@ def _graph_rows(table: pa.Table) -> pa.Table:
     order = np.lexsort([ids, inverse])
     norms = np.square(vectors).sum(axis=1)
     points = np.column_stack([vectors, np.sqrt(np.maximum(norms.max() - norms, 0))]).astype(np.float32)
-    links, start = build_graph(points)
-    parts = points, links.astype(np.int32), vectors, ids[order], np.searchsorted(inverse[order], np.arange(len(vectors) + 1))
-    columns = [table.column("shard").slice(0, 1), pa.array([start], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in parts)]
-    return pa.table(columns, names=["shard", "start", "points", "links", "vectors", "ids", "bounds"])
+    links, starts = build_graph(points)
+    parts = starts, points, links.astype(np.int32), vectors, ids[order], np.searchsorted(inverse[order], np.arange(len(vectors) + 1))
+    columns = [table.column("shard").slice(0, 1), *(pa.array([x.tobytes()], pa.binary()) for x in parts)]
+    return pa.table(columns, names=["shard", "starts", "points", "links", "vectors", "ids", "bounds"])
 
 
-_GRAPH = "shard bigint, start bigint, points binary, links binary, vectors binary, ids binary, bounds binary"
+_GRAPH = "shard bigint, starts binary, points binary, links binary, vectors binary, ids binary, bounds binary"
 
 
 def _search(k: int, beam: int):
@@ -164,7 +182,7 @@ def _search(k: int, beam: int):
         wanted, query_ids = _matrix(queries.column("vector")), queries.column("query_id").to_numpy()
         shard = {name: graphs.column(name)[0].as_py() for name in graphs.column_names}
         bounds, ids = np.frombuffer(shard["bounds"], np.int64), np.frombuffer(shard["ids"], np.int64)
-        n = len(bounds) - 1
+        n, starts = len(bounds) - 1, np.frombuffer(shard["starts"], np.int64)
         vectors = np.frombuffer(shard["vectors"], np.float64).reshape(n, -1)
         points = np.frombuffer(shard["points"], np.float32).reshape(n, -1)
         links = np.frombuffer(shard["links"], np.int32).reshape(n, -1).astype(np.int64)
@@ -172,10 +190,10 @@ def _search(k: int, beam: int):
         for at in range(0, len(wanted), 500):
             part = wanted[at : at + 500]
             padded = np.column_stack([part, np.zeros(len(part))]).astype(np.float32)
-            found, _ = beam_search(points, links, shard["start"], padded, min(beam, max(n, 1)))
+            found, _ = beam_search(points, links, starts, padded, max(beam, k, len(starts)))
             for query, number, near in zip(part, query_ids[at : at + 500], found):
                 near = near[near >= 0]
-                scores = vectors[near] @ query
+                scores = (vectors[near] * query).sum(axis=1)  # the same for equal vectors, unlike a matrix product
                 # of equal vectors, the k + 1 smallest ids are enough, one being the query itself
                 members = [ids[bounds[i] : min(bounds[i + 1], bounds[i] + k + 1)] for i in near]
                 hits = np.concatenate(members)
