@@ -116,6 +116,7 @@ def read_pieces(model: str) -> dict[str, float]:
 def _fit_pieces(words: DataFrame, types: int, pieces: dict[str, float]) -> PieceLattice:
     """Fit piece probabilities to distinct training words, about FIT_WORDS of them."""
     sample = words.where((F.col("n") > 0) & (F.pmod(F.xxhash64("word"), F.lit(max(1, types // FIT_WORDS))) == 0)).select("word")
+    sample = sample.repartition(words.sparkSession.sparkContext.defaultParallelism)
     lattice = PieceLattice(pieces)
     for _ in range(FIT_PASSES):
 
