@@ -208,7 +208,7 @@ def train_language_models(
         for batch in batches:
             counts: Counter = Counter()
             for language, body in zip(batch.column("lang").to_pylist(), utf8(batch.column("text"))):
-                counts.update((language, word) for word in body.split())
+                counts.update((language, word) for word in set(body.split()))  # one text full of one word is one voice
             columns = [k[0] for k in counts], [k[1].decode() for k in counts], list(counts.values())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["lang", "word", "n"])
 
