@@ -1,32 +1,40 @@
 """Write-once parts: the unit of idempotent delivery to folders.
 
-A batch of output goes to its own part folder. A part that already holds a
-committed write (its ``_SUCCESS`` marker) is left alone, so a batch replayed
-after a failure writes nothing twice; otherwise the batch is appended there.
-Nothing is ever deleted: an interrupted attempt leaves only Spark's
-``_temporary`` folder, which readers ignore.
+A batch of output goes to its own part folder. Each attempt writes to a fresh
+folder beside it, whose name readers ignore, and the finished folder is then
+renamed to the part. A part therefore exists complete or not at all: a batch
+replayed after a failure, wherever that failure was, adds no row twice. Nothing
+is ever deleted. The part must lie in a file system that renames folders, such
+as HDFS.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _at(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def exists(spark: SparkSession, path: str) -> bool:
+    place, files = _at(spark, path)
+    return files.exists(place)
 
 
 def write_part_once(spark: SparkSession, df: DataFrame, path: str) -> bool:
-    """Write ``df`` as parquet into ``path`` unless a committed write is there.
+    """Write ``df`` as parquet into ``path`` unless the part is there.
 
     Returns False when the part was already written."""
-    if committed(spark, path):
+    part, files = _at(spark, path.rstrip("/"))
+    if files.exists(part):
         return False
-    df.write.mode("append").parquet(path)
+    attempt = f"{part.getParent().toString()}/_attempt-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    if not files.rename(_at(spark, attempt)[0], part):
+        raise OSError(f"{attempt} could not be renamed to {path}")
     return True

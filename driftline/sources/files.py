@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 READING_DDL = "id STRING, ts BIGINT, temp DOUBLE"
 
@@ -24,6 +25,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: str = READING_DDL, vi
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+    # Spark checks only the columns that a query reads; this condition, true for every row, reads all
+    df = df.where(F.length(F.concat_ws(",", *(F.col(c).cast("string") for c in df.columns))) >= 0)
     if view:
         df.createOrReplaceTempView(view)
     return df

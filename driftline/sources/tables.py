@@ -78,17 +78,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, name: str, batch_bytes: int = 8 << 30
 ) -> DataFrame:
     """Streaming read of one input table (a file or a folder of files).
 
     The file source needs a directory or a glob, so a single file is addressed
-    through a one-file glob.
+    through a one-file glob. A micro-batch takes files of about ``batch_bytes``
+    together, so a large table is not read in one.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 

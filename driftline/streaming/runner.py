@@ -24,15 +24,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def run_available_now(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 1800) -> None:
-    """Run ``writer`` until all currently available input is processed."""
+def run_available_now(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run ``writer`` until all currently available input is processed, however
+    long that takes; an error of the query is raised here."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-    if not finished:
-        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
