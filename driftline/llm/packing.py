@@ -27,7 +27,7 @@ from driftline.llm.batches import text_slices, utf8
 from driftline.llm.scratch import Scratch
 
 GROUP_PIECES = 16_384
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 500_000
 #: Punctuation that a tokeniser separates from the letters before it. The apostrophe
 #: is not among them, as it can begin a contraction.
 _CLOSING = b"!#$%&()*+,-./:;=?@[]^_`{}~\""
@@ -102,7 +102,7 @@ def _piece_rows(tokenizer: str, end_id: int, max_tokens: int):
         encoder, end, width = _word_tokenizer(tokenizer), np.array([end_id], dtype="<u4").tobytes(), 4 * max_tokens
         for batch in batches:
             owner, out, texts = [], [], batch.column("text")
-            for start, stop in text_slices(texts, 4 << 20):
+            for start, stop in text_slices(texts, 2 << 20):
                 for i, ids in enumerate(encoder.encode(utf8(texts.slice(start, stop - start))), start):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), width)):

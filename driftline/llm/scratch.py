@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftline.session import new_work_dir
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Scratch:
-    """Tables of one run of one job, in a new folder of their own."""
+    """Tables of one run of one job, in a new folder of their own.
+
+    Jobs that use it hand texts to Python, so it also holds the session's Arrow
+    batches at 8 MB: several copies of a batch exist at a time, in the JVM and in Python.
+    """
 
     def __init__(self, spark: SparkSession, job: str):
+        spark.conf.set(_BATCH_BYTES, str(8 << 20))
         self._spark = spark
         self._root = new_work_dir(spark, job)
         self._count = 0
