@@ -76,8 +76,12 @@ def _measures(texts: pa.Array) -> pa.Array:
 
 
 def text_measures(text: Column) -> Column:
-    """Struct of word, symbol, line and repetition counts of the whole text."""
-    return F.arrow_udf(_measures, MEASURES_TYPE)(text)
+    """Struct of word, symbol, line and repetition counts of the whole text.
+
+    Marked as nondeterministic so that Spark doesn't measure a text once to filter
+    by the result and again to return it.
+    """
+    return F.arrow_udf(_measures, MEASURES_TYPE).asNondeterministic()(text)
 
 
 def _rate(measures: Column, name: str) -> Column:

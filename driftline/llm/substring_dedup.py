@@ -185,7 +185,8 @@ def _cut_udf(min_words: int):
                 begin += len(text)
         return pa.array(out, pa.string())
 
-    return F.arrow_udf(cut, "string")
+    # nondeterministic: a filter on the result must not cut every text a second time
+    return F.arrow_udf(cut, "string").asNondeterministic()
 
 
 def _lists(lists: pa.Array, start: int, stop: int) -> pa.Array:
