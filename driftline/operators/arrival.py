@@ -40,27 +40,44 @@ def bucket_width(df: DataFrame, time_col: str, minimum: int = 1) -> tuple[int, i
     """Width of a bucket of ``time_col`` (an integer column) and its origin.
 
     One small aggregate job returns three numbers; the width is chosen so that
-    the bucket count stays within ``[MIN_BUCKETS, MAX_BUCKETS]`` and a bucket
-    holds about ``TARGET_ROWS_PER_BUCKET`` rows on average. ``df`` may be any
-    superset of the rows to be bucketed (e.g. a one-column scan of the source
-    table), since only the bounds matter for correctness.
+    the times between the 1st and the 99th percentile fill at least
+    ``MIN_BUCKETS`` buckets of about ``TARGET_ROWS_PER_BUCKET`` rows. A few
+    stray times, however far away, therefore don't widen the buckets. ``df``
+    may be any superset of the rows to be bucketed (e.g. a one-column scan of
+    the source table): results are the same for every width and origin.
     """
-    row = df.agg(
-        F.min(time_col).alias("lo"), F.max(time_col).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None:
+    middle = F.percentile_approx(F.col(time_col).cast("bigint"), F.array(F.lit(0.01), F.lit(0.99)), F.lit(1000))
+    row = df.agg(middle.alias("middle"), F.count(F.lit(1)).alias("n")).first()
+    if row["middle"] is None:
         return max(minimum, 1), 0
-    span = hi - lo + 1
-    buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(n / TARGET_ROWS_PER_BUCKET)))
-    width = max(minimum, 1, math.ceil(span / buckets))
+    lo, hi = row["middle"]
+    buckets = min(MAX_BUCKETS // 2, max(MIN_BUCKETS, math.ceil(row["n"] / TARGET_ROWS_PER_BUCKET)))
+    width = max(minimum, 1, math.ceil((hi - lo + 1) / buckets))
     return width, lo
 
 
+def time_cell(time_col: str, width: int, origin: int) -> Column:
+    """Number of the cell of ``width`` that holds the time, counted from
+    ``origin``; negative before it."""
+    since = f"(CAST(`{time_col}` AS BIGINT) - {int(origin)})"
+    return F.expr(f"({since} - pmod({since}, {int(width)})) div {int(width)}")
+
+
 def with_bucket(df: DataFrame, time_col: str, width: int, origin: int) -> DataFrame:
-    """Add the bucket number: integer division of the time since ``origin``
-    (the minimum time, so the offset is never negative)."""
-    return df.withColumn(BUCKET, F.expr(f"(CAST(`{time_col}` AS BIGINT) - {int(origin)}) div {int(width)}"))
+    """Add the bucket number, which never falls as the time rises.
+
+    Each cell is a bucket, except far from the origin: there, buckets double in
+    width, so that there are never more than about ``MAX_BUCKETS`` of them.
+    """
+    cell = time_cell(time_col, width, origin)
+    first, last = -(MAX_BUCKETS // 4), 3 * (MAX_BUCKETS // 4)
+    # the length of a binary number is its base-2 logarithm, rounded, and exact
+    bucket = (
+        F.when(cell < first, first - F.length(F.bin(first - cell)))
+        .when(cell >= last, last + F.length(F.bin(cell - last + 1)))
+        .otherwise(cell)
+    )
+    return df.withColumn(BUCKET, bucket.cast("bigint"))
 
 
 def prior_max(
@@ -86,7 +103,7 @@ def prior_max(
         base = base.withColumn(tmp[name], expr)
 
     summary = base.groupBy(BUCKET).agg(*[F.max(tmp[n]).alias(f"_m_{n}") for n in values])
-    # One row per non-empty bucket, at most MAX_BUCKETS rows: a single-task
+    # One row per non-empty bucket, about MAX_BUCKETS rows at most: a single-task
     # prefix over it is cheap and the result is small enough to broadcast.
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftline.operators.arrival import BUCKET, Running, bucket_width, keyed_running, with_bucket
+from driftline.operators.arrival import BUCKET, Running, bucket_width, keyed_running, time_cell
 
 
 def sessionize(
@@ -46,7 +46,7 @@ def keyed_range_count(df: DataFrame, keys: list[str], t_col: str, width: int, ou
     complete inside one (key, bucket) group. Halo rows are removed afterwards.
     """
     bw, origin = bucket_width(df, t_col, minimum=width)
-    d = with_bucket(df, t_col, bw, origin).withColumn("_halo", F.lit(False))
+    d = df.withColumn(BUCKET, time_cell(t_col, bw, origin)).withColumn("_halo", F.lit(False))
     next_start = (F.col(BUCKET) + 1) * F.lit(bw) + F.lit(origin)
     halo = (
         d.filter(F.col(t_col) >= next_start - F.lit(width))

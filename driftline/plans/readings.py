@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from driftline.functions.udf import TempAverage, aggregate_with, register_split_parts, register_str_len
+from driftline.functions.udf import TempAverage, TopTwo, aggregate_with, flat_aggregate_with, register_split_parts, register_str_len
 from driftline.operators.arrival import Running, keyed_running, micros
 from driftline.operators.windows import arrival_number, first_by, keyed_range_count, sessionize
 from driftline.session import configure, new_work_dir
@@ -45,6 +45,15 @@ def avg_temp_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
     return aggregate_with(df, "id", "temp", TempAverage)
 
 
+def top_temps_by_table_aggregate(spark: SparkSession, folder: str, agg=TopTwo) -> DataFrame:
+    """The two highest temperatures per sensor by a user-defined table aggregate,
+    which returns several rows per group. Each task first folds its own rows, so a
+    hot sensor is never gathered; ``agg`` may be any class with the same methods."""
+    configure(spark)
+    df = sensor_readings(spark, folder).filter(F.col("id").isNotNull() & F.col("temp").isNotNull())
+    return flat_aggregate_with(df, "id", "temp", agg)
+
+
 def str_len_of_ids(spark: SparkSession, folder: str, utf16: bool = False) -> DataFrame:
     """Length of each distinct id by the registered SQL function ``strLen``."""
     configure(spark)

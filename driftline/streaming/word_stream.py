@@ -31,7 +31,7 @@ def _count_into_store(spark: SparkSession, words: DataFrame, work_dir: str) -> D
 
 
 def landed_text_word_counts(
-    spark: SparkSession, landing_dir: str, work_dir: str, separators: str = SPACE, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, work_dir: str, separators: str = SPACE, files_per_batch: int = 1000
 ) -> DataFrame:
     """Count the words of text files landing in ``landing_dir``.
 
@@ -50,7 +50,7 @@ def landed_text_word_counts(
     return _count_into_store(spark, words, work_dir)
 
 
-def landed_line_word_counts(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int = 1) -> DataFrame:
+def landed_line_word_counts(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Count the words of text-line records (the text_lines schema) landing as
     parquet files; the comma topic's lines split at commas, others at spaces."""
     configure(spark)

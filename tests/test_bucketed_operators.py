@@ -130,6 +130,25 @@ def test_hot_key_is_spread_over_buckets(spark):
     assert last_hot == n // 3
 
 
+def test_stray_times_do_not_fill_one_bucket(spark):
+    """A clock that was wrong for a few of the made-up readings leaves the others
+    spread over many buckets, and running results stay exact."""
+    from driftline.operators.arrival import BUCKET, bucket_width, with_bucket
+
+    n, base = 20_000, 1_700_000_000_000_000
+    strays = {0: 0, 1: 7, 2: 2 * base, 3: 4 * base}
+    time = F.lit(base) + F.col("id") * 1000
+    for seq, t in strays.items():
+        time = F.when(F.col("id") == seq, F.lit(t)).otherwise(time)
+    df = spark.range(n).select(F.col("id").alias("seq"), F.lit("hot").alias("k"), time.alias("t"))
+    sizes = with_bucket(df, "t", *bucket_width(df, "t")).groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi"))
+    sizes = sizes.orderBy(BUCKET).collect()
+    assert max(r["n"] for r in sizes) <= 0.05 * n
+    assert all(a["hi"] < b["lo"] for a, b in zip(sizes, sizes[1:]))
+    out = keyed_running(df, ["k"], ["t", "seq"], "t", [Running("n", "count")])
+    assert [r["n"] for r in out.where("seq < 5").orderBy("seq").collect()] == [1, 2, n - 1, n, 3]
+
+
 ARRIVALS = st.lists(
     st.tuples(st.integers(min_value=0, max_value=30), st.integers(min_value=100, max_value=140)),
     min_size=1,

@@ -27,6 +27,28 @@ def test_replayed_batches_are_written_once(spark):
     assert index_documents(spark, f"{folder}/index", "id").count() == 3
 
 
+def test_mysql_statements(monkeypatch):
+    """No database is used: the statements are recorded."""
+    sent = []
+    monkeypatch.setattr(JdbcTable, "_execute", lambda self, spark, statements, ignore_errors=False: sent.extend(statements))
+    monkeypatch.setattr(JdbcTable, "_stage", lambda self, df, batch_id: "new")
+    table = JdbcTable("jdbc:mysql://db.example/test", "latest", {"id": "VARCHAR(20) NOT NULL", "temp": "DOUBLE"}, ["id"])
+    assert table.driver == "com.mysql.cj.jdbc.Driver"
+    table.create(None)
+    table.upsert(None, None)
+    table.append_once(None, None)
+    table.upsert(None, None, only_if='s."temp" > t."temp"')
+    insert = "INSERT INTO `latest` (`id`, `temp`) SELECT s.`id`, s.`temp` FROM `new` s ON DUPLICATE KEY UPDATE "
+    keep, drop = insert + "`latest`.`id` = `latest`.`id`", "DROP TABLE `new`"
+    assert sent == [
+        "CREATE TABLE IF NOT EXISTS `latest` (`id` VARCHAR(20) NOT NULL, `temp` DOUBLE, PRIMARY KEY (`id`))",
+        insert + "`latest`.`temp` = s.`temp`", drop,
+        keep, drop,
+        "UPDATE `latest` t JOIN `new` s ON t.`id` = s.`id` AND LENGTH(t.`id`) = LENGTH(s.`id`) "
+        "SET t.`temp` = s.`temp` WHERE s.`temp` > t.`temp`", keep, drop,
+    ]
+
+
 def test_jdbc_upsert_and_append_are_idempotent_and_blank_exact(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     url = derby_url(f"{folder}/db")
