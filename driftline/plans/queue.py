@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.parse import MAX_TS, MIN_TS, first_field, reading_struct
+from driftline.operators.arrival import micros
+from driftline.operators.event_time import with_processing_time
 from driftline.session import configure, new_work_dir
 from driftline.sources.tables import sensor_lines, sensor_readings, stream_table
+from driftline.streaming.blocks import BLOCK_OUT, block_averages
 from driftline.streaming.runner import run_available_now, use_rocksdb_state
 
 MESSAGE_ID = ["topic", "slot", "msg_offset"]
@@ -193,3 +196,42 @@ def dedup_redelivered_messages(
     return spark.read.parquet(f"{out_dir}/messages").select(
         "topic", "slot", "msg_offset", "arrived", "msg_key", "line"
     )
+
+
+def archive_queue_readings(
+    spark: SparkSession, folder: str, archive_dir: str | None = None, redelivery_bound: str | None = None
+) -> DataFrame:
+    """Append the queue's valid readings to a typed archive, stamped with the time of processing.
+
+    ``pt`` is the clock of the micro-batch that handled the message. ``archive_dir`` holds
+    the archive and the stream's checkpoint: running again on the same folder adds only
+    messages never seen before, and stored rows keep their ``pt``.
+    """
+    configure(spark)
+    use_rocksdb_state(spark)
+    archive_dir = archive_dir or new_work_dir(spark, "archive")
+    messages = drop_redelivered(stream_table(spark, folder, "sensor_lines"), redelivery_bound)
+    valid = parse_messages(messages).filter("ok")
+    archived = with_processing_time(valid, "pt").select(*MESSAGE_ID, "id", "ts", "temp", "pt")
+    writer = archived.writeStream.format("parquet").option("path", f"{archive_dir}/readings").outputMode("append")
+    run_available_now(writer, f"{archive_dir}/_checkpoint")
+    return spark.read.schema(archived.schema).parquet(f"{archive_dir}/readings")
+
+
+def queue_block_averages(
+    spark: SparkSession, folder: str, size: int = 5, out_dir: str | None = None, redelivery_bound: str | None = None
+) -> DataFrame:
+    """Thin out the queue: one row for every five consecutive valid readings of a sensor.
+
+    Runs as a stream. With the same ``out_dir`` it resumes where it stopped, with the
+    readings of unfinished blocks.
+    """
+    configure(spark)
+    use_rocksdb_state(spark)
+    out_dir = out_dir or new_work_dir(spark, "blocks")
+    messages = drop_redelivered(stream_table(spark, folder, "sensor_lines"), redelivery_bound)
+    valid = parse_messages(messages).filter("ok").select("id", "temp", micros("arrived").alias("clock"), *MESSAGE_ID)
+    blocks = block_averages(valid, ["clock", *MESSAGE_ID], size)
+    writer = blocks.writeStream.format("parquet").option("path", f"{out_dir}/blocks").outputMode("append")
+    run_available_now(writer, f"{out_dir}/_checkpoint")
+    return spark.read.schema(BLOCK_OUT).parquet(f"{out_dir}/blocks")
