@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -68,7 +69,8 @@ class WordTokenizer:
         known, composed, whole = self._known, [], set()
         for word in words:
             stem = word.rstrip(_CLOSING)
-            if stem.decode().lower().isalpha():
+            # the vocabulary composes first, which splits some letters into a letter and a mark
+            if unicodedata.normalize("NFC", stem.decode()).lower().isalpha():
                 composed.append((word, stem.lower(), word[len(stem) :]))
             else:
                 whole.add(word)

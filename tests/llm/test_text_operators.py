@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from driftline.llm.hashing import hash_words, window_hashes
 from driftline.llm.lattice_lm import PieceLattice, score_documents
 from driftline.llm.near_dedup import near_duplicates
-from driftline.llm.packing import best_fit, pack_documents
+from driftline.llm.packing import WordTokenizer, best_fit, pack_documents
 from driftline.llm.quality import filter_quality, measure_text, score_quality
 from driftline.llm.substring_dedup import remove_repeats, repeat_digests
 
@@ -113,6 +113,15 @@ def test_packing_round_trip(corpus, corpus_rows, vocabularies):
     assert len(ends) <= 1.1 * sum(ends.values()) / limit + 1
 
 
+def test_letters_that_composing_splits(vocabularies):
+    from tokenizers import Tokenizer
+
+    path = f"{vocabularies}/word_bpe_49k.json"
+    words = ["\u0938\u095c\u0915", "\ufb2a\u05dc\u05d5\u05dd", "plain", "\u0938\u095c\u0915,"]
+    expected = [np.array(Tokenizer.from_file(path).encode(w, add_special_tokens=False).ids, dtype="<u4").tobytes() for w in [*words, " ".join(words)]]
+    assert WordTokenizer(path).encode([w.encode() for w in [*words, " ".join(words)]]) == expected
+
+
 def test_best_fit_respects_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 70, 400)
     for rule in ("norm", "dot"):
