@@ -117,7 +117,9 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """Smallest of every width consecutive values."""
+    """Smallest of every width consecutive values; none if there are fewer."""
+    if len(values) < width:
+        return values[:0]
     have = 1
     while have < width:
         step = min(have, width - have)

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from driftline.llm.hashing import hash_words, window_hashes
+from driftline.llm.hashing import hash_words, sliding_minimum, window_hashes
 from driftline.llm.lattice_lm import PieceLattice, score_documents
 from driftline.llm.near_dedup import near_duplicates
 from driftline.llm.packing import WordTokenizer, best_fit, pack_documents
@@ -32,6 +32,21 @@ def test_word_hashes_follow_the_words():
     assert runs[0] != runs[1] and len(runs) == 5
 
 
+def test_least_of_every_few_values():
+    values = np.random.default_rng(4).integers(0, 1000, 60)
+    for n in range(61):
+        for width in (1, 2, 7, 8, 26):
+            assert sliding_minimum(values[:n], width).tolist() == [min(values[i : i + width]) for i in range(n - width + 1)]
+
+
+def test_short_texts_that_stand_alone(spark):
+    """One text to a partition, so that none is hashed beside a longer one."""
+    texts = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in range(1, 61)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, len(texts)), "doc_id int, text string")
+    for min_words in (13, 50):
+        assert sorted((r["n_words"], r["n_removed"]) for r in repeat_digests(docs, min_words).collect()) == [(n, 0) for n in range(1, 61)]
+
+
 def test_repeated_runs_go_from_later_documents(corpus, corpus_rows):
     first, expected = {}, Counter()
     for doc_id, text, *_ in sorted((r for r in corpus_rows if r[0] is not None), key=lambda r: r[0]):
