@@ -1,8 +1,8 @@
 """Document likelihood from a lattice of subword segmentations.
 
 The pieces of an existing subword vocabulary span a lattice over each word. Their
-scores start from the vocabulary's own ranking and are then fitted to the corpus
-by expected counts. A forward recursion sums over all segmentations, so a word
+scores start from the vocabulary's own ranking and are then fitted to all distinct
+training words by expected counts; every piece keeps some weight. A forward recursion sums over all segmentations, so a word
 gets its marginal probability, whether or not it was seen in training. Seen words
 add an edge over the whole word, weighted by discounted training counts; what the
 discount frees goes to the subword lattice. A text is scored under the statistics
@@ -27,22 +27,22 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.llm.batches import utf8
+from driftline.llm.batches import text_slices, utf8
 from driftline.llm.scratch import Scratch
 
 #: A word is frequent if it makes up at least this share of the tokens, so there
 #: cannot be more than a million such words.
 FREQUENT = 1e-6
-#: Distinct words that the piece scores are fitted on.
-FIT_WORDS = 60_000
 FIT_PASSES = 6
-#: Languages with word statistics of their own: those with most training texts.
-LANGUAGES = 12
+#: Share of the vocabulary's own ranking in the fitted scores, so that a piece no
+#: training word needs can still spell a new one.
+RANKING = 0.01
 #: Prior weight of the statistics over all languages.
 GENERAL = 0.01
 _START = "▁"
 _TINY = 1e-12
-_FLUSH = 400_000
+#: Counts held by a task before it passes them on.
+_FLUSH = 2_000_000
 
 
 class PieceLattice:
@@ -75,24 +75,58 @@ class PieceLattice:
         sums, log_scale = self._forward(_START + word)
         return math.log(sums[-1]) + log_scale
 
-    def expect(self, word: str, into: Counter) -> None:
-        """Add the expected number of uses of each piece in the word."""
+
+def spell(words: list[str], numbers: dict[str, int]) -> pa.Array:
+    """Lattice of each word: its edges as pairs of 32-bit numbers, end and piece, by end.
+
+    A character that is no piece gets an edge with the number after the last piece.
+    """
+    longest, unknown, get = max(map(len, numbers), default=1), len(numbers), numbers.get
+    edges: list[int] = []
+    stops = [0]
+    for word in words:
         text = _START + word
-        n, get = len(text), self.pieces.get
-        ahead, _ = self._forward(text)
-        back = [0.0] * n + [1.0]
-        uses = []
-        for i in range(n - 1, -1, -1):
-            back[i] = back[i + 1] * _TINY
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                p = get(text[i:j])
-                if p:
-                    back[i] += p * back[j]
-                    uses.append((text[i:j], ahead[i] * p * back[j]))
-        if back[0] < 1e-250:  # mostly characters that no piece holds
-            return
-        for piece, use in uses:
-            into[piece] += use / back[0]
+        for end in range(1, len(text) + 1):
+            for start in range(max(0, end - longest), end - 1):
+                piece = get(text[start:end])
+                if piece is not None:
+                    edges += end, piece
+            edges += end, get(text[end - 1], unknown)
+        stops.append(4 * len(edges))
+    buffers = [None, pa.py_buffer(np.array(stops, dtype=np.int64)), pa.py_buffer(np.array(edges, dtype=np.int32))]
+    return pa.Array.from_buffers(pa.large_binary(), len(words), buffers).cast(pa.binary())
+
+
+def expected_uses(lattices: pa.Array, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Expected number of uses of each piece over all segmentations of the words.
+
+    scores are logarithms of probabilities. All words advance together, by one
+    character at a time.
+    """
+    lattices = lattices.cast(pa.large_binary())
+    stops = np.frombuffer(lattices.buffers()[1], dtype=np.int64)[lattices.offset : lattices.offset + len(lattices) + 1]
+    if stops[0] == stops[-1]:
+        return np.zeros(len(scores))
+    end, piece = np.frombuffer(lattices.buffers()[2], dtype=np.int32)[stops[0] // 4 : stops[-1] // 4].reshape(-1, 2).T
+    stops = (stops - stops[0]) // 8
+    last = np.cumsum(end[stops[1:] - 1] + 1, dtype=np.int64) - 1  # where each word is complete
+    target = np.repeat(last - end[stops[1:] - 1], np.diff(stops)) + end
+    order = np.argsort(end, kind="stable")
+    end, piece, target = end[order], piece[order], target[order]
+    origin, score = target - lengths[piece], scores[piece]
+    cuts = np.searchsorted(end, np.arange(1, end[-1] + 2)).tolist()
+    steps = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+    sums = np.zeros(last[-1] + 1)
+    for step in steps:
+        first = np.flatnonzero(np.diff(target[step], prepend=-1))
+        sums[target[step][first]] = np.logaddexp.reduceat(sums[origin[step]] + score[step], first)
+    uses = np.exp(sums[origin] + score - sums[target])
+    passed = np.zeros(len(sums))
+    passed[last] = 1
+    for step in reversed(steps):
+        uses[step] *= passed[target[step]]
+        passed[origin[step]] += uses[step]  # edges with one end begin at different places
+    return np.bincount(piece, uses, len(scores))
 
 
 def read_pieces(model: str) -> dict[str, float]:
@@ -113,28 +147,37 @@ def read_pieces(model: str) -> dict[str, float]:
     return {piece: weight / total for piece, weight in weights.items()}
 
 
-def _fit_pieces(words: DataFrame, types: int, pieces: dict[str, float]) -> PieceLattice:
-    """Fit piece probabilities to distinct training words, about FIT_WORDS of them."""
-    sample = words.where((F.col("n") > 0) & (F.pmod(F.xxhash64("word"), F.lit(max(1, types // FIT_WORDS))) == 0)).select("word")
-    sample = sample.repartition(words.sparkSession.sparkContext.defaultParallelism)
-    lattice = PieceLattice(pieces)
+def _fit_pieces(words: DataFrame, pieces: dict[str, float], scratch: Scratch) -> PieceLattice:
+    """Fit piece probabilities to all distinct training words."""
+    numbers = {piece: i for i, piece in enumerate(pieces)}
+    lengths, ranking = np.array([*map(len, pieces), 1]), np.array(list(pieces.values()))
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("word")
+            for start, stop in text_slices(column, 1 << 17):
+                yield pa.RecordBatch.from_arrays([spell(column.slice(start, stop - start).to_pylist(), numbers)], ["lattice"])
+
+    lattices = scratch.save(words.where("n > 0").select("word").mapInArrow(spelled, "lattice binary"))
+    fitted = ranking
     for _ in range(FIT_PASSES):
+        scores = np.log([*fitted, _TINY])
 
-        def expected(batches: Iterator[pa.RecordBatch], lattice: PieceLattice = lattice) -> Iterator[pa.RecordBatch]:
-            uses: Counter = Counter()
+        def expected(batches: Iterator[pa.RecordBatch], scores: np.ndarray = scores) -> Iterator[pa.RecordBatch]:
+            uses = np.zeros(len(scores))
             for batch in batches:
-                for word in batch.column("word").to_pylist():
-                    if len(word) <= 60:
-                        lattice.expect(word, uses)
-            yield pa.RecordBatch.from_arrays([pa.array(list(uses), pa.string()), pa.array(list(uses.values()), pa.float64())], ["piece", "uses"])
-
-        found = sample.mapInArrow(expected, "piece string, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).collect()
-        uses = {row["piece"]: row["uses"] for row in found if row["uses"] > 0.5 or len(row["piece"]) == 1}
-        total = sum(uses.values())
-        if not total:
+                uses += expected_uses(batch.column("lattice"), scores, lengths)
+            used = np.flatnonzero(uses[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], ["piece", "uses"])
+
+        found = lattices.mapInArrow(expected, "piece bigint, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).collect()
+        if not found:
             break
-        lattice = PieceLattice({piece: use / total for piece, use in uses.items()})
-    return lattice
+        uses = np.zeros(len(ranking))
+        uses[[row["piece"] for row in found]] = [row["uses"] for row in found]
+        fitted = (1 - RANKING) * uses / uses.sum() + RANKING * ranking
+    scratch.drop(lattices)
+    return PieceLattice(dict(zip(pieces, fitted.tolist())))
 
 
 def _word_rows(languages: int):
@@ -157,7 +200,7 @@ def _word_rows(languages: int):
                         counts[0] += times
                         if place:
                             counts[place] += times
-                if len(words) > _FLUSH:
+                if len(words) * (languages + 1) > _FLUSH:
                     yield rows(words)
                     words = {}
         yield rows(words)
@@ -189,7 +232,7 @@ def score_documents(
     )
     training = docs.where(~F.col("held_out"))
     ends = training.count()
-    common = training.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    common = training.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     shares = [GENERAL, *((1 - GENERAL) * row["count"] / sum(r["count"] for r in common) for row in common)] if common else [1.0]
     models = range(len(shares))
 
@@ -209,7 +252,7 @@ def score_documents(
     discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
     freed = np.where(types > 0, discount * types / np.maximum(totals, 1), 1.0)
     going_on = (sums[0] + 1) / (tokens + 2)  # the chance that a token is a word, not the end
-    lattice = spark.sparkContext.broadcast(_fit_pieces(words, int(types[0]), read_pieces(pieces)))
+    lattice = spark.sparkContext.broadcast(_fit_pieces(words, read_pieces(pieces), scratch))
     base_total = math.log10(tokens + distinct + 1)
     names = [f"s{i}" for i in models]
 
@@ -229,7 +272,7 @@ def score_documents(
     base = F.log10(F.col("n") + 1) - base_total
     scored = words.mapInArrow(word_scores, "word string, n bigint, " + ", ".join(f"{c} double" for c in names)).withColumn("base", base)
     scored = scratch.save(scored)
-    frequent = F.col("n") >= FREQUENT * tokens + 1
+    frequent = F.col("n") >= FREQUENT * max(1, len(models) / 13) * tokens + 1  # with more columns, fewer words
     columns = ["base", *names]
     top = {row[0].encode(): row[1:] for row in scored.where(frequent).select("word", *columns).toLocalIterator()}
     head = spark.sparkContext.broadcast(({word: i for i, word in enumerate(top)}, np.array(list(top.values())).reshape(-1, len(columns))))

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from driftline.llm.hashing import hash_words, sliding_minimum, window_hashes
-from driftline.llm.lattice_lm import PieceLattice, score_documents
+from driftline.llm.lattice_lm import PieceLattice, expected_uses, score_documents, spell
 from driftline.llm.near_dedup import near_duplicates
 from driftline.llm.packing import WordTokenizer, best_fit, pack_documents
 from driftline.llm.quality import filter_quality, measure_text, score_quality
@@ -159,6 +159,34 @@ def test_lattice_sums_over_all_segmentations():
     assert math.isclose(lattice.log_probability("b" * 3000), math.log(0.2) * 3001, rel_tol=1e-6)
 
 
+def test_expected_uses_over_all_segmentations():
+    pieces = {"▁": 0.2, "▁a": 0.1, "a": 0.3, "b": 0.2, "ab": 0.2}
+    lattices = spell(["ab", "b" * 3000, "é"], {p: i for i, p in enumerate(pieces)})
+    ways = {("▁", "a", "b"): 0.2 * 0.3 * 0.2, ("▁", "ab"): 0.2 * 0.2, ("▁a", "b"): 0.1 * 0.2}
+    expected = [sum(p for way, p in ways.items() if piece in way) / sum(ways.values()) for piece in pieces]
+    scores, lengths = np.log([*pieces.values(), 1e-12]), np.array([1, 2, 1, 1, 2, 1])
+    assert np.allclose(expected_uses(lattices.slice(0, 1), scores, lengths), [*expected, 0])
+    assert np.allclose(expected_uses(lattices.slice(1), scores, lengths), [2, 0, 0, 3000, 0, 1])
+
+
+def test_pieces_of_long_and_new_words(spark, vocabularies):
+    """A piece met only in a word of over 60 letters, and one that no training word has."""
+    rows = [(i, f"plain words {i}", "en", False) for i in range(20)] + [(20, "keyboard" * 10, "en", False)]
+    rows += [(21, "xkeyboard", "en", True), (22, "government", "en", True), (23, "vngeromten", "en", True), (24, "xdrobaeyk", "en", True)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, held_out boolean")
+    found = {r["doc_id"]: r["score"] for r in score_documents(docs, f"{vocabularies}/piece_bpe_32k.model").collect()}
+    assert found[22] > found[23] + 5
+    assert found[21] > found[24] + 2
+
+
+def test_every_language_has_word_statistics(spark, vocabularies):
+    """Thirty made-up languages, each with a single word of its own."""
+    rows = [(i, f"tongue{i % 30} " * 50, f"l{i % 30:02}", False) for i in range(59)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, held_out boolean")
+    found = {r["doc_id"]: r["score"] for r in score_documents(docs, f"{vocabularies}/piece_bpe_32k.model").collect()}
+    assert min(found.values()) > -10
+
+
 def test_likelihood_counts_and_base(corpus, corpus_rows, vocabularies):
     held = {i for i in range(300) if i % 5 == 0}
     counts, ends = Counter(), 0
