@@ -1,8 +1,8 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-The examples are a bounded sample of labelled texts. Their terms are those whose
-presence differs most between the two labels (chi-squared), so that a single
-telling word in a long text counts. An inverted index over the examples is cut
+The examples are a bounded sample of distinct labelled texts; copies count once.
+Their terms are all those whose presence differs between the two labels by more
+than chance (chi-squared), so that a single telling word in a long text counts. An inverted index over the examples is cut
 into blocks, with the largest weight of each term per block: blocks are scored in
 order of the bound this gives, until no other block can hold a nearer example, so
 the neighbours are exact. They vote with weights by similarity, and a logistic
@@ -13,6 +13,7 @@ into calibrated scores. The neighbours come with the score as evidence.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,9 +24,8 @@ from pyspark.sql import functions as F
 
 from driftline.llm.scratch import Scratch
 
-#: Labelled texts in the index, and terms that they are compared by.
+#: Labelled texts in the index.
 MAX_EXAMPLES = 12_000
-MAX_TERMS = 400
 #: Chi-squared above which a term is telling: chance alone exceeds it once in 10 million terms.
 TELLING = 28.0
 NEIGHBOURS = 15
@@ -35,50 +35,74 @@ PRIOR = 0.5
 _TERM = re.compile(r"[^\W\d_]+")
 
 
-def text_terms(text: str | None) -> set[str]:
-    """Distinct words of letters, in lower case."""
-    return set(_TERM.findall(text.lower())) if text else set()
+def text_terms(text: str | None) -> Counter:
+    """Words of letters, in lower case, with their numbers."""
+    return Counter(_TERM.findall(text.lower())) if text else Counter()
+
+
+def term_frequencies(text: str | None, terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the terms that a text holds, in order, and their frequencies by logarithm."""
+    found = text_terms(text)
+    held = sorted((terms[t], found[t]) for t in found.keys() & terms.keys())
+    places, counts = np.array(held, dtype=np.int64).reshape(-1, 2).T
+    return places, 1 + np.log(counts)
 
 
 @dataclass
 class ExampleIndex:
-    """Block-max inverted index of labelled examples."""
+    """Block-max inverted index of labelled examples.
+
+    columns lists the terms that occur in each block, weights their weights by row.
+    """
 
     terms: dict[str, int]
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
+    columns: list[np.ndarray]
     weights: list[np.ndarray]
     bounds: np.ndarray
     slope: float = 4.0
     shift: float = -2.0
 
     @staticmethod
-    def build(terms: list[str], examples: list[tuple[int, int, list[int]]]) -> ExampleIndex:
-        """examples: id, label (0 or 1) and places of the terms that occur."""
+    def build(terms: list[str], examples: list[tuple[int, int, list[int], list[float]]]) -> ExampleIndex:
+        """examples: id, label (0 or 1), places of the terms that occur and their frequencies."""
         examples = sorted(examples, key=lambda e: (e[2], e[0]))  # like texts share blocks, which tightens bounds
-        held = np.zeros((len(examples), len(terms)), dtype=np.float32)
-        for i, (_, _, places) in enumerate(examples):
-            held[i, places] = 1
-        idf = np.log((1 + len(examples)) / (1 + held.sum(axis=0))) + 1
-        held *= idf
-        held /= np.maximum(np.linalg.norm(held, axis=1, keepdims=True), 1e-9)
-        weights = [held[at : at + BLOCK_ROWS] for at in range(0, len(held), BLOCK_ROWS)]
-        bounds = np.stack([w.max(axis=0) for w in weights], axis=1) if weights else np.zeros((len(terms), 0))
+        holders = np.bincount([place for e in examples for place in e[2]], minlength=len(terms))
+        idf = np.log((1 + len(examples)) / (1 + holders)) + 1
+        columns, weights = [], []
+        bounds = np.zeros((len(terms), -(-len(examples) // BLOCK_ROWS)), dtype=np.float32)
+        for block in range(bounds.shape[1]):
+            part = examples[block * BLOCK_ROWS : (block + 1) * BLOCK_ROWS]
+            present = np.array(sorted({place for e in part for place in e[2]}), dtype=np.int64)
+            held = np.zeros((len(part), len(present)), dtype=np.float32)
+            for i, (_, _, places, frequencies) in enumerate(part):
+                held[i, np.searchsorted(present, places)] = frequencies
+            held *= idf[present]
+            held /= np.maximum(np.linalg.norm(held, axis=1, keepdims=True), 1e-9)
+            bounds[present, block] = held.max(axis=0)
+            columns.append(present)
+            weights.append(held)
         ids, labels = (np.array([e[i] for e in examples], dtype=np.int64) for i in (0, 1))
-        return ExampleIndex({t: i for i, t in enumerate(terms)}, idf, ids, labels, weights, bounds)
+        return ExampleIndex({t: i for i, t in enumerate(terms)}, idf, ids, labels, columns, weights, bounds)
+
+    def nearest(self, places: np.ndarray, values: np.ndarray, k: int, leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and cosines of the k nearest examples that share a term; ties to the earlier row.
 
-    def nearest(self, places: list[int], k: int, leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the k nearest examples that share a term; ties to the earlier row."""
-        if not places or not self.weights:
+        values are the TF-IDF weights of the terms at places.
+        """
+        if not len(places) or not self.weights:
             return np.zeros(0, dtype=np.int64), np.zeros(0)
-        query = self.idf[places] / np.linalg.norm(self.idf[places])
-        most = query @ self.bounds[places]
+        query = values / np.linalg.norm(values)
+        bounds = self.bounds[places]
+        most = query @ bounds
         rows, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
         for block in np.argsort(-most, kind="stable"):
             if most[block] <= 0 or len(rows) == k and most[block] < scores[-1] - 1e-6:
                 break
-            found = self.weights[block][:, places] @ query
+            here = np.flatnonzero(bounds[:, block])
+            found = self.weights[block][:, np.searchsorted(self.columns[block], places[here])] @ query[here]
             new = np.flatnonzero(found > (scores[-1] - 1e-6 if len(rows) == k else 0))
             rows, scores = np.append(rows, new + block * BLOCK_ROWS), np.append(scores, found[new])
             if leave_out is not None:
@@ -99,8 +123,9 @@ class ExampleIndex:
             return
         votes = []
         for row in range(len(self.ids)):
-            places = np.flatnonzero(self.weights[row // BLOCK_ROWS][row % BLOCK_ROWS]).tolist()
-            votes.append(self.vote(*self.nearest(places, NEIGHBOURS, leave_out=row)))
+            values = self.weights[row // BLOCK_ROWS][row % BLOCK_ROWS]
+            held = np.flatnonzero(values)
+            votes.append(self.vote(*self.nearest(self.columns[row // BLOCK_ROWS][held], values[held], NEIGHBOURS, leave_out=row)))
         x = np.column_stack([np.array(votes), np.ones(len(votes))])
         w = np.array([self.slope, self.shift])
         for _ in range(25):
@@ -111,8 +136,8 @@ class ExampleIndex:
 
     def score(self, text: str | None) -> tuple[float, np.ndarray, np.ndarray]:
         """Calibrated score of a text, with the rows and cosines of its neighbours."""
-        places = sorted(self.terms[t] for t in text_terms(text) & self.terms.keys())
-        rows, cosines = self.nearest(places, NEIGHBOURS)
+        places, frequencies = term_frequencies(text, self.terms)
+        rows, cosines = self.nearest(places, frequencies * self.idf[places], NEIGHBOURS)
         return 1 / (1 + np.exp(-self.slope * self.vote(rows, cosines) - self.shift)), rows, cosines
 
 
@@ -129,34 +154,36 @@ def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_examples(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", max_examples: int = MAX_EXAMPLES
 ) -> ExampleIndex:
-    """Index of at most max_examples texts of docs that labels marks 0 or 1.
+    """Index of at most max_examples distinct texts of docs that labels marks 0 or 1.
 
     labels shares the id column with docs; other values and nulls are skipped, and an
-    id labelled several times counts as toxic if any label says so. Terms and index
+    id or text labelled several times counts as toxic if any label says so. Terms and index
     are of bounded size, and only they reach the driver.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     marked = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("id")).agg(F.max(F.col(label).cast("long")).alias("label"))
-    chosen = scratch.save(marked.where("id is not null").orderBy(F.xxhash64("id"), "id").limit(max_examples))
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null")
-    sample = scratch.save(texts.join(chosen, "id").dropDuplicates(["id"]))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.unhex(F.md5(text)).alias("digest")).where("text is not null")
+    distinct = texts.select("id", "digest").join(marked, "id").groupBy("digest").agg(F.min("id").alias("id"), F.max("label").alias("label"))
+    chosen = scratch.save(distinct.orderBy(F.xxhash64("digest"), "digest").limit(max_examples))
+    sample = scratch.save(texts.join(F.broadcast(chosen), ["id", "digest"]).dropDuplicates(["digest"]).drop("digest"))
     total, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     counts = sample.select("text", "label").mapInArrow(_term_rows, "term string, label bigint").groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("t"))
     n, t = F.col("n").cast("double"), F.col("t").cast("double")
     expected = n * toxic / max(total, 1)
     spread = expected * (1 - F.lit(toxic / max(total, 1))) * (1 - n / max(total, 1))
     telling = F.when(spread > 0, F.pow(F.greatest(F.abs(t - expected) - 0.5, F.lit(0.0)), 2) / spread)
-    best = counts.withColumn("telling", telling).where(F.col("telling") > TELLING).orderBy(F.desc("telling"), "term").limit(MAX_TERMS)
-    terms = sorted(row["term"] for row in best.collect())
+    terms = sorted(row["term"] for row in counts.where(telling > TELLING).select("term").collect())
     places = {term: i for i, term in enumerate(terms)}
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(places[t] for t in text_terms(text) & places.keys()) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(found, pa.list_(pa.int64()))], ["id", "label", "places"])
+            found = [term_frequencies(text, places) for text in batch.column("text").to_pylist()]
+            held, often = pa.array([f[0] for f in found], pa.list_(pa.int64())), pa.array([f[1] for f in found], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), held, often], ["id", "label", "places", "frequencies"])
 
     id_type = sample.schema["id"].dataType.simpleString()
-    examples = [tuple(row) for row in sample.select("id", "label", "text").mapInArrow(vectors, f"id {id_type}, label bigint, places array<bigint>").collect()]
+    schema = f"id {id_type}, label bigint, places array<bigint>, frequencies array<double>"
+    examples = [tuple(row) for row in sample.select("id", "label", "text").mapInArrow(vectors, schema).collect()]
     index = ExampleIndex.build(terms, examples)
     index.calibrate()
     return index

@@ -48,6 +48,23 @@ def test_toxic_texts_not_learned(spark):
     assert evidence and evidence[0]["cosine"] > 0.5
 
 
+def test_copies_do_not_crowd_out_telling_terms(spark):
+    """A third of the examples are one made-up text of 900 words, labelled toxic."""
+    rng, rows = random.Random(8), []
+    copied = " ".join("q" + "".join(rng.choices("abcdefgh", k=7)) for _ in range(900))
+    for i in range(900):
+        words, toxic = make_words(rng, "en", 60), i % 6 == 0
+        words[rng.randrange(60)] = rng.choice(["grobnik", "flurz", "wemmel"]) if toxic else "plain"
+        rows.append((i, " ".join(words), int(toxic)))
+    rows += [(i, copied, 1) for i in range(1000, 1450)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    index = learn_examples(table.select("doc_id", "text"), table.where("doc_id % 5 != 0").select("doc_id", "toxic"))
+    assert {"grobnik", "flurz", "wemmel"} <= index.terms.keys()
+    assert (index.ids >= 1000).sum() == 1
+    found = score_toxicity(table.where("doc_id % 5 = 0 and doc_id < 900"), index).collect()
+    assert np.mean([r["predicted"] == (r["doc_id"] % 6 == 0) for r in found]) > 0.97
+
+
 def test_toxicity_without_examples(corpus, empty, spark):
     marks = spark.createDataFrame([], "doc_id bigint, toxic int")
     assert {r["predicted"] for r in score_toxicity(corpus, learn_examples(corpus, marks)).collect()} == {0}
