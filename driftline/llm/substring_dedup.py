@@ -1,10 +1,10 @@
 """Removal of passages that an earlier document already holds.
 
-Seed and extend. Of every run of min_words words the least k-gram hash is its
+Of every run of min_words words the least k-gram hash is its
 anchor (winnowing): two equal runs always have the same anchor, and a text has
-few distinct ones. Anchors that several documents share are the seeds. Around a
-seed the match extends word by word in both directions as long as whole runs of
-min_words words are equal; overlapping runs make one maximal repeat. A document
+few distinct ones. Anchors that several documents share are the seeds. All runs
+with a seed as their anchor are hashed and compared between documents;
+overlapping equal runs make one maximal repeat. A document
 loses the words of those repeats whose runs also begin in a document with a
 smaller id.
 
