@@ -1,6 +1,6 @@
 """The corpus operators applied to whole tables, as jobs of (spark, folder).
 
-The folder holds documents, embeddings, pages and labels as Parquet tables.
+The folder holds documents, embeddings, pages, labels and benchmark as Parquet tables.
 Vocabulary files are read from the folder that TOKENIZER_DIR names.
 """
 
@@ -11,14 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.llm.chat_format import conversation_digests, format_conversations
 from driftline.llm.language_id import identify_languages, train_language_models
 from driftline.llm.lattice_lm import score_documents
 from driftline.llm.license_scan import scan_licences
 from driftline.llm.mixing import mixing_probabilities
 from driftline.llm.near_dedup import near_duplicates
 from driftline.llm.packing import pack_documents
+from driftline.llm.periodic_runs import periodic_runs, run_digests
 from driftline.llm.quality import score_quality
 from driftline.llm.substring_dedup import repeat_digests
+from driftline.llm.target_sampling import resample_to_target
 from driftline.llm.toxicity import learn_examples, score_toxicity
 from driftline.llm.vector_graph import nearest_neighbours
 
@@ -92,3 +95,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence of every web page, stated or inherited from the folders above it."""
     return scan_licences(_table(spark, folder, "pages"))
+
+
+def repeating_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of each text that repeat with a fixed period, and the text without the repeats."""
+    return run_digests(periodic_runs(docs))
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Conversations as token sequences, read back: digests of all turns and of what is learned."""
+    ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
+    return conversation_digests(format_conversations(turns, ranks), ranks)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by likeness to the benchmark texts."""
+    return resample_to_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
