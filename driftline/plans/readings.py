@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 
 from driftline.functions.udf import TempAverage, TopTwo, aggregate_with, flat_aggregate_with, register_split_parts, register_str_len
 from driftline.operators.arrival import Running, keyed_running, micros
+from driftline.operators.fold import Fields, keyed_fold
 from driftline.operators.windows import arrival_number, first_by, keyed_range_count, sessionize
 from driftline.session import configure, new_work_dir
 from driftline.sources.tables import sensor_readings, stream_table
@@ -157,6 +159,26 @@ def running_max_by_temp(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def climb(earlier: Fields, later: Fields) -> Fields:
+    """Lowest and highest temperature and largest climb of two stretches in a row.
+
+    The order matters: a climb across them leads from the earlier low to the later high.
+    """
+    across = later["high"] - earlier["low"]
+    return {
+        "low": np.minimum(earlier["low"], later["low"]),
+        "high": np.maximum(earlier["high"], later["high"]),
+        "climb": np.maximum(across, np.maximum(earlier["climb"], later["climb"])),
+    }
+
+
+def largest_climb_so_far(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reading, how far the sensor has warmed up at most, from a low to a later high."""
+    fields = {"low": F.col("temp"), "high": F.col("temp"), "climb": F.lit(0.0)}
+    out = keyed_fold(_arrivals(spark, folder), ["id"], ARRIVAL, "_t", fields, climb)
+    return out.select("seq", "id", "climb")
+
+
 def running_max_latest_ts(spark: SparkSession, folder: str) -> DataFrame:
     """Highest temp so far paired with the reading's own event time."""
     df = _arrivals(spark, folder)
