@@ -1,11 +1,13 @@
 """The no-drop alert against a plain per-sensor replay and the worked examples."""
 
 import datetime as dt
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from driftline.operators.alerts import ARMED, PREVIOUS, NoDropMachine, no_drop_alerts
+from driftline.operators.alerts import ARMED, PREVIOUS, NoDropMachine, arming_points, no_drop_alerts
 from driftline.plans.state import no_drop_alert, no_drop_alert_previous
 
 
@@ -73,3 +75,27 @@ def test_many_partitions_do_not_change_alerts(spark, small):
     b = sorted(map(tuple, no_drop_alert(spark, small).collect()))
     assert a == b
     assert all(isinstance(r[1], dt.datetime) for r in a)
+
+
+@pytest.mark.parametrize("mode", [ARMED, PREVIOUS])
+def test_random_histories_over_many_blocks_equal_replay(spark, mode):
+    """Sparse and dense sensors with ties in time and temperature; one sensor covers every block."""
+    rng, rows = random.Random(11), []
+    for sensor in range(120):
+        span, levels = rng.choice([20, 300, 5000]), rng.choice([2, 5, 1000])
+        for _ in range(rng.choice([1, 3, 40, 150])):
+            rows.append((f"s{sensor}", rng.randrange(span), len(rows), rng.randrange(levels) / 4))
+    rows += [("hot", t, len(rows) + t, t // 7 % 90 + rng.random()) for t in range(0, 5000, 2)]
+    df = spark.createDataFrame(rows, "id string, clock long, seq long, temp double").repartition(6)
+    for delay in (3, 40):
+        got = sorted(map(tuple, no_drop_alerts(df, "id", "clock", "temp", ["seq"], delay, mode).collect()))
+        want = replay(rows, delay, mode)
+        assert got == want and len(want) > 100
+
+
+def test_few_readings_decide_when_a_sensor_is_armed():
+    """The summary of a block stays small, so that chaining the blocks is cheap."""
+    rng = np.random.default_rng(3)
+    clocks = np.sort(rng.integers(0, 1_000_000, 20_000))
+    points = arming_points(clocks, rng.normal(20, 5, 20_000), 20_000, int((clocks < 10_000).sum()), 10_000)
+    assert len(points) < 0.02 * 20_000
