@@ -28,7 +28,8 @@ from driftline.llm.batches import text_slices, utf8
 from driftline.llm.scratch import Scratch
 
 GROUP_PIECES = 16_384
-_CACHED_WORDS = 500_000
+#: Half of the words that a Python worker remembers.
+_CACHED_WORDS = 250_000
 #: Punctuation that a tokeniser separates from the letters before it. The apostrophe
 #: is not among them, as it can begin a contraction.
 _CLOSING = b"!#$%&()*+,-./:;=?@[]^_`{}~\""
@@ -39,9 +40,10 @@ class WordTokenizer:
     """Token ids of whole texts, made word by word.
 
     Only for byte-level vocabularies with word ends, whose tokens never cross white
-    space. Known words are remembered, so a word is tokenised once per Python worker as long
-    as it stays among the recent ones; words that differ in case or in punctuation at
-    their end share that work.
+    space. Known words are remembered in two generations: when the younger is full it replaces
+    the older, from which words still in use are taken over. So frequent words are tokenised
+    once per Python worker. Words that differ in case or in punctuation at their end share
+    that work.
     """
 
     def __init__(self, path: str):
@@ -52,29 +54,33 @@ class WordTokenizer:
         self._ends = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
         self._ends[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of UTF-8 texts as little-endian unsigned 32-bit numbers."""
         split = [text.split() for text in texts]
         words = set().union(*split)
-        new = words.difference(self._known)
-        if new:
-            if len(self._known) + len(new) > _CACHED_WORDS:
-                self._known, new = {}, words
-            self._learn(new)
-        known = self._known
+        if len(self._known) > _CACHED_WORDS:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        new = words.difference(known)
+        used = new.intersection(older)
+        known.update((word, older[word]) for word in used)
+        self._learn(new - used)
         return [b"".join([known[word] for word in words]) for words in split]
 
     def _learn(self, words: set[bytes]) -> None:
         known, composed, whole = self._known, [], set()
-        for word in words:
+        plain = {word for word in words if word.islower() and word.isalpha()}
+        for word in words - plain:
             stem = word.rstrip(_CLOSING)
             # the vocabulary composes first, which splits some letters into a letter and a mark
-            if unicodedata.normalize("NFC", stem.decode()).lower().isalpha():
+            if stem.isalpha() or unicodedata.normalize("NFC", stem.decode()).lower().isalpha():
                 composed.append((word, stem.lower(), word[len(stem) :]))
             else:
                 whole.add(word)
-        self._learn_letters([stem for stem in {c[1] for c in composed} if stem not in known])
+        plain.update(stem for _, stem, _ in composed if stem not in known)
+        self._learn_letters(list(plain))
         whole.update(tail for tail in {c[2] for c in composed} if tail and tail not in known)
         if whole:
             found = self._tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False)
@@ -104,7 +110,7 @@ def _piece_rows(tokenizer: str, end_id: int, max_tokens: int):
         encoder, end, width = _word_tokenizer(tokenizer), np.array([end_id], dtype="<u4").tobytes(), 4 * max_tokens
         for batch in batches:
             owner, out, texts = [], [], batch.column("text")
-            for start, stop in text_slices(texts, 2 << 20):
+            for start, stop in text_slices(texts, 8 << 20):
                 for i, ids in enumerate(encoder.encode(utf8(texts.slice(start, stop - start))), start):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), width)):
