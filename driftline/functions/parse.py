@@ -63,6 +63,28 @@ def first_field(line: Column | str) -> Column:
 
 
 def double_text(value: Column | str) -> Column:
-    """Shortest decimal text that reads back as the same double ('30.0', '-5.5')."""
+    """Shortest decimal text that reads back as the same double ('30.0', '-5.5', '2.0E23').
+
+    From 1e7 up and below 1e-3 there is an exponent, as in Spark's own text. That text is the
+    shortest if it has 15 digits or fewer, as no two such numbers are the same double. Longer
+    ones can have digits to spare, so they give way to fewer digits that still read back.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return value.cast("string")
+    own = value.cast("string")
+    # half a unit may have been rounded up once too often, hence 16 digits minus one unit
+    shorter = [_rounded_text(value, digits, less) for digits, less in ((15, 0), (16, 0), (16, 1), (17, 0))]
+    return F.when(F.length(own) <= 16, own).otherwise(F.coalesce(*shorter, own))
+
+
+def _rounded_text(value: Column, digits: int, less: int) -> Column:
+    """The value with that many significant digits, null if it reads back as another double.
+
+    The last digit is lowered by `less`.
+    """
+    parts = F.split(F.format_string(f"%.{digits - 1}E", F.abs(value)), "E")
+    number = parts[0].cast(f"decimal({digits},{digits - 1})") - F.lit(f"{less}E-{digits - 1}").cast(f"decimal({digits},{digits - 1})")
+    mantissa = F.regexp_replace(number.cast("string"), "(?<=[.][0-9]{1,20})0+$", "")
+    scientific = F.concat_ws("E", mantissa, parts[1].cast("int").cast("string"))
+    plain = F.regexp_replace(scientific.try_cast("decimal(38,20)").cast("string"), "(?<=[.][0-9]{1,20})0+$", "")
+    text = F.when((F.abs(value) >= 1e-3) & (F.abs(value) < 1e7), plain).otherwise(scientific)
+    return F.when(scientific.try_cast("double") == F.abs(value), F.concat(F.when(value < 0, "-").otherwise(""), text))
