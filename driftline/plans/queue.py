@@ -229,7 +229,9 @@ def queue_block_averages(
     configure(spark)
     use_rocksdb_state(spark)
     out_dir = out_dir or new_work_dir(spark, "blocks")
-    messages = drop_redelivered(stream_table(spark, folder, "sensor_lines"), redelivery_bound)
+    # files of a table need not follow the arrival order, so none is left to a later micro-batch
+    lines = stream_table(spark, folder, "sensor_lines", batch_bytes=None)
+    messages = drop_redelivered(lines, redelivery_bound)
     valid = parse_messages(messages).filter("ok").select("id", "temp", micros("arrived").alias("clock"), *MESSAGE_ID)
     blocks = block_averages(valid, ["clock", *MESSAGE_ID], size)
     writer = blocks.writeStream.format("parquet").option("path", f"{out_dir}/blocks").outputMode("append")

@@ -9,7 +9,7 @@ overwritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.sinks.parts import write_part_once
@@ -43,6 +43,9 @@ def publish(
         write_part_once(df.sparkSession, rows, f"{folder}/{topic}/batch={batch_id}")
 
 
-def read_topic(spark, topic: str, folder: str) -> DataFrame:
-    """Messages published to a folder-backed topic."""
+def read_topic(spark: SparkSession, topic: str, folder: str | None = None, bootstrap: str | None = None) -> DataFrame:
+    """Messages published to a topic so far, at a broker or backed by a folder."""
+    if bootstrap:
+        stored = spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("subscribe", topic).load()
+        return stored.select(F.col("key").cast("string"), F.col("value").cast("string"))
     return spark.read.parquet(f"{folder}/{topic}")

@@ -21,7 +21,11 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
     )
 
 
-def queue_lines(spark: SparkSession, topics: str, bootstrap: str, starting: str = "latest") -> DataFrame:
+#: Topics that carry sensor messages.
+SENSOR_TOPICS = "sensor-csv-east,sensor-csv-west"
+
+
+def queue_lines(spark: SparkSession, bootstrap: str, topics: str = SENSOR_TOPICS, starting: str = "latest") -> DataFrame:
     """Messages of Kafka topics as ``(topic, slot, msg_offset, arrived, msg_key, line)``.
 
     Without stored progress the stream starts at the latest offsets; after a
@@ -45,9 +49,9 @@ def queue_lines(spark: SparkSession, topics: str, bootstrap: str, starting: str
     )
 
 
-def queue_readings(spark: SparkSession, topics: str, bootstrap: str, starting: str = "latest") -> DataFrame:
+def queue_readings(spark: SparkSession, bootstrap: str, topics: str = SENSOR_TOPICS, starting: str = "latest") -> DataFrame:
     """A sensor topic decoded as the table ``(id, ts, temp)`` plus its queue
     coordinates; invalid payloads are kept with ``ok = false``."""
     from driftline.plans.queue import parse_messages
 
-    return parse_messages(queue_lines(spark, topics, bootstrap, starting))
+    return parse_messages(queue_lines(spark, bootstrap, topics, starting))

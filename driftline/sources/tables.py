@@ -77,17 +77,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+#: Size of the files that a micro-batch takes together.
+BATCH_BYTES = 8 << 30
+
+
 def stream_table(
-    spark: SparkSession, folder: str, name: str, batch_bytes: int = 8 << 30
+    spark: SparkSession, folder: str, name: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
     """Streaming read of one input table (a file or a folder of files).
 
     The file source needs a directory or a glob, so a single file is addressed
     through a one-file glob. A micro-batch takes files of about ``batch_bytes``
-    together, so a large table is not read in one.
+    together, so a large table is not read in one; without a limit it takes all files
+    that are there, for jobs whose rows depend on the arrival order.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
