@@ -1,125 +1,44 @@
 """Event-time windows as restartable streams with an exact watermark.
 
-Spark's native watermark advances once per micro-batch. Here every reading
-sees the highest event time among *all earlier arrivals*, exactly as the
-batch jobs define it, however the input is cut into micro-batches:
-
-* each micro-batch gets the carried-in clock (highest event time of all
-  earlier batches) from a small per-batch clock log;
-* inside the batch the bucketed prefix maximum gives each row its watermark;
-* readings are assigned to their windows, classified (on time, accepted
-  late, too late) and aggregated per (id, window) into the batch's own part;
-  too-late readings go to a side output, and the updated totals of the
-  windows the batch touched are emitted as that batch's changelog;
-* the windows are the merge (max, sum) of all parts.
-
-Parts are numbered by batch id, written once, and the clock entry comes
-last, so a batch replayed after a failure adds nothing twice. Micro-batches
-must follow arrival order (files landed in arrival order, or queue
-partitions read in offset order).
+Every reading counts by the watermark it saw itself (see ``streaming.stamped``), exactly
+as in the batch jobs. The windows are an ordinary streaming aggregation: their totals live
+in Spark's state store, changed totals go to a keyed store after each micro-batch, and
+Spark forgets a window once no reading can count in it any more.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.operators.event_time import (
-    LATE_ACCEPTED,
-    TOO_LATE,
-    explode_windows,
-    lateness_class,
-    with_watermark,
-)
+from driftline.operators.event_time import LATE_ACCEPTED, TOO_LATE, lateness_class
 from driftline.session import configure
-from driftline.sinks.parts import exists as _exists
-from driftline.sinks.parts import write_part_once
+from driftline.sinks.keyed_log import KeyedLog
 from driftline.sources.tables import SENSOR_READINGS
-from driftline.streaming.runner import run_available_now
+from driftline.streaming.runner import run_available_now, use_rocksdb_state
+from driftline.streaming.stamped import STAMPED, stamp_readings
 
 
-class EventWindowState:
-    """Window totals of a stream under the exact per-reading watermark.
+def _window_totals(
+    stamped: DataFrame, work_dir: str, size: int, slide: int, delay: int, lateness: int, totals: dict[str, Column]
+) -> DataFrame:
+    """Keep ``totals`` per sensor and window over the stamped readings; returns them so far.
 
-    ``lateness`` seconds after a window's end its late readings are still
-    accepted (and reported as ``late_n``); later ones go to the side output
-    ``<state_dir>/too_late``. Every micro-batch also writes the updated totals
-    of the windows it touched to ``<state_dir>/updates`` (the emitted
-    changelog).
+    A column ``cls`` says whether the reading is on time for the window.
     """
+    # Spark's watermark trails the exact one, so it only drops what is too late anyway
+    timed = stamped.withColumn("at", F.timestamp_seconds("ts")).withWatermark("at", f"{delay + lateness} seconds")
+    placed = timed.withColumn("w", F.window("at", f"{size} seconds", f"{slide} seconds"))
+    placed = placed.withColumn("cls", lateness_class(F.col("wm"), F.unix_seconds("w.end"), lateness)).where(F.col("cls") != TOO_LATE)
+    windows = placed.groupBy("id", "w").agg(*(c.alias(name) for name, c in totals.items()))
+    windows = windows.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *totals)
+    store = KeyedLog(f"{work_dir}/windows", ["id", "window_start"])
 
-    def __init__(self, state_dir: str, size: int = 30, slide: int = 5, delay: int = 2, lateness: int = 0,
-                 need_temp: bool = True):
-        self.state_dir = state_dir.rstrip("/")
-        self.size, self.slide, self.delay, self.lateness = size, slide, delay, lateness
-        self.need_temp = need_temp
-
-    def _carry(self, spark: SparkSession, batch_id: int):
-        clock = f"{self.state_dir}/clock"
-        if not _exists(spark, clock):
-            return None
-        row = spark.read.parquet(clock).filter(F.col("batch") < batch_id).agg(F.max("max_ts")).first()
-        return row[0]
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keep = "id IS NOT NULL AND temp IS NOT NULL" if self.need_temp else "id IS NOT NULL"
-        kept = batch.filter(keep).select("seq", "id", "ts", "temp", "pt").persist()
-        try:
-            carry = self._carry(spark, batch_id)
-            d = with_watermark(kept, self.delay)
-            if carry is not None:
-                d = d.withColumn("wm", F.greatest(F.col("wm"), F.lit(carry - self.delay)))
-            d = explode_windows(d, self.size, self.slide)
-            d = d.withColumn("cls", lateness_class(F.col("wm"), F.col("w_end"), self.lateness)).persist()
-            counted = d.filter(F.col("cls") != TOO_LATE)
-            part = counted.groupBy("id", "w_start").agg(
-                F.max("temp").alias("max_temp"), F.count(F.lit(1)).alias("n"),
-                F.sum((F.col("cls") == LATE_ACCEPTED).cast("bigint")).alias("late_n"),
-            )
-            write_part_once(spark, part, f"{self.state_dir}/windows/batch={batch_id}")
-            too_late = d.groupBy("seq", "id", "ts", "wm").agg(
-                F.min((F.col("cls") == TOO_LATE).cast("int")).alias("all_too_late")
-            ).filter("all_too_late = 1").drop("all_too_late")
-            write_part_once(spark, too_late, f"{self.state_dir}/too_late/batch={batch_id}")
-            touched = part.select("id", "w_start")
-            so_far = self._merge(spark.read.parquet(f"{self.state_dir}/windows").filter(F.col("batch") <= batch_id))
-            write_part_once(spark, so_far.join(touched, ["id", "w_start"], "left_semi"),
-                            f"{self.state_dir}/updates/batch={batch_id}")
-            d.unpersist()
-            batch_max = kept.agg(F.max("ts")).first()[0]
-            values = [v for v in (carry, batch_max) if v is not None]
-            clock = spark.createDataFrame([(max(values) if values else None,)], "max_ts long")
-            write_part_once(spark, clock, f"{self.state_dir}/clock/batch={batch_id}")
-        finally:
-            kept.unpersist()
-
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy("id", "w_start").agg(
-            F.max("max_temp").alias("max_temp"), F.sum("n").cast("bigint").alias("n"),
-            F.sum("late_n").cast("bigint").alias("late_n"),
-        )
-
-    def windows(self, spark: SparkSession) -> DataFrame:
-        g = self._merge(spark.read.parquet(f"{self.state_dir}/windows"))
-        return g.select(
-            "id", F.timestamp_seconds("w_start").alias("window_start"),
-            F.timestamp_seconds(F.col("w_start") + self.size).alias("window_end"), "max_temp", "n", "late_n",
-        )
-
-    def too_late(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.state_dir}/too_late").select("seq", "id", "ts", "wm")
-
-
-def _run(spark: SparkSession, source_dir: str, work_dir: str, state: EventWindowState, files_per_batch: int) -> None:
-    configure(spark)
-    stream = (
-        spark.readStream.schema(SENSOR_READINGS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(source_dir)
-    )
-    run_available_now(stream.writeStream.foreachBatch(state.apply), f"{work_dir}/_checkpoint")
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        store.write(batch.sparkSession, batch, batch_id)
+
+    run_available_now(windows.writeStream.outputMode("update").foreachBatch(deliver), f"{work_dir}/_checkpoint_windows")
+    return store.contents(stamped.sparkSession).select("id", "window_start", "window_end", *totals)
 
 
 def late_window_stream(
@@ -131,9 +50,14 @@ def late_window_stream(
     Returns the window totals so far (id, window_start, window_end, n, late_n)
     and the side output of readings no window accepted (seq, id, ts, wm).
     """
-    state = EventWindowState(f"{work_dir}/state", size, slide or size, delay, lateness, need_temp=False)
-    _run(spark, source_dir, work_dir, state, files_per_batch)
-    return state.windows(spark).select("id", "window_start", "window_end", "n", "late_n"), state.too_late(spark)
+    slide = slide or size
+    stamped = stamp_readings(spark, source_dir, work_dir, delay, files_per_batch, need_temp=False)
+    counts = {"n": F.count(F.lit(1)), "late_n": F.sum((F.col("cls") == LATE_ACCEPTED).cast("bigint"))}
+    totals = _window_totals(stamped, work_dir, size, slide, delay, lateness, counts)
+    last_end = F.floor(F.col("ts") / slide) * slide + size
+    late = stamped.where(lateness_class(F.col("wm"), last_end, lateness) == TOO_LATE)
+    run_available_now(late.writeStream.format("parquet").option("path", f"{work_dir}/too_late"), f"{work_dir}/_checkpoint_late")
+    return totals, spark.read.schema(STAMPED).parquet(f"{work_dir}/too_late").select("seq", "id", "ts", "wm")
 
 
 def sliding_max_stream(
@@ -142,9 +66,8 @@ def sliding_max_stream(
 ) -> DataFrame:
     """Run (or resume) the stream over reading files in ``source_dir`` and
     return the windows so far: id, window_start, window_end, max_temp, n."""
-    state = EventWindowState(f"{work_dir}/state", size, slide, delay, lateness=0, need_temp=True)
-    _run(spark, source_dir, work_dir, state, files_per_batch)
-    return state.windows(spark).select("id", "window_start", "window_end", "max_temp", "n")
+    stamped = stamp_readings(spark, source_dir, work_dir, delay, files_per_batch)
+    return _window_totals(stamped, work_dir, size, slide, delay, 0, {"max_temp": F.max("temp"), "n": F.count(F.lit(1))})
 
 
 def arrival_window_counts_stream(
@@ -159,9 +82,6 @@ def arrival_window_counts_stream(
     micro-batch's updated counts are upserted into a keyed store keyed by
     (id, window_start). Returns the windows so far.
     """
-    from driftline.sinks.keyed_log import KeyedLog
-    from driftline.streaming.runner import use_rocksdb_state
-
     configure(spark)
     use_rocksdb_state(spark)
     slide = slide or size
