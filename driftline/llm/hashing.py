@@ -116,6 +116,15 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix((sums[length:] - sums[:count]) * _power_table(_SEQUENCE_INVERSE, count))
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash of the words [starts[i], stops[i]), which tells spans of different length apart."""
+    n = len(hashes)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(hashes * _power_table(_SEQUENCE, n), out=sums[1:])
+    spans = (sums[stops] - sums[starts]) * _power_table(_SEQUENCE_INVERSE, n)[starts]
+    return mix(spans + mix((stops - starts).astype(np.uint64)))
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """Smallest of every width consecutive values; none if there are fewer."""
     if len(values) < width:

@@ -1,24 +1,26 @@
 """Removal of passages that an earlier document already holds.
 
-Of every run of min_words words the least k-gram hash is its
-anchor (winnowing): two equal runs always have the same anchor, and a text has
-few distinct ones. Anchors that several documents share are the seeds. All runs
-with a seed as their anchor are hashed and compared between documents;
-overlapping equal runs make one maximal repeat. A document
-loses the words of those repeats whose runs also begin in a document with a
-smaller id.
-
-Documents are never paired with each other: an anchor or run shared by any
-number of documents costs one row per document, and the first holder is found
-by a minimum that Spark combines before the shuffle.
-
-Runs are compared by 64-bit hashes of their words.
+Seed and extend: of every run of min_words words the least k-gram hash is its anchor
+(winnowing), so two equal runs always have the same anchor, and a text has few distinct
+ones. Anchors that several documents share are the seeds. Each is extended both ways over
+all runs it is the anchor of; the words of these runs make a span. A span equal to that of
+the seed's first holder repeats as a whole, as inside every repeated passage. Only where the
+spans differ, as at the ends of a passage, are their runs compared one by one. Overlapping
+repeats make one maximal repeat. A document loses the words of those whose runs also begin
+in a document with a smaller id.
+
+Documents are never paired with each other: a span or run shared by any number of documents
+costs one row per document, and the first holder is found by a minimum that Spark combines
+before the shuffle. All large joins are merge joins, so the job works alike at every size.
+
+Spans and runs are compared by 64-bit hashes of their words.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from driftline.llm.batches import text_slices, utf8
-from driftline.llm.hashing import Words, hash_words, mix, sliding_minimum, window_hashes
+from driftline.llm.hashing import Words, hash_words, mix, sliding_minimum, span_hashes, window_hashes
 from driftline.llm.scratch import Scratch
 
 
@@ -40,28 +42,46 @@ def _runs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     return at, text[at]
 
 
-def _anchors(words: Words, min_words: int) -> np.ndarray:
-    """Anchor of every run, also of those that cross texts."""
+@dataclass
+class Spans:
+    """All runs of some texts, grouped by neighbouring runs with the same anchor.
+
+    at and text hold the first word and the text of each run, first marks the first run of
+    each span, and anchors and hashes hold one value per span.
+    """
+
+    at: np.ndarray
+    text: np.ndarray
+    first: np.ndarray
+    anchors: np.ndarray
+    hashes: np.ndarray
+
+    def per_run(self, values: np.ndarray) -> np.ndarray:
+        return values[np.cumsum(self.first) - 1]
+
+
+def _spans(words: Words, min_words: int) -> Spans:
     k = max(1, min_words // 2)
-    return sliding_minimum(window_hashes(words.hashes, k), min_words - k + 1)
+    at, text = _runs(words, min_words)
+    anchors = sliding_minimum(window_hashes(words.hashes, k), min_words - k + 1)[at]
+    first = np.ones(len(at), dtype=bool)
+    first[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
+    last = np.append(first[1:], True)[: len(first)]
+    return Spans(at, text, first, anchors[first], span_hashes(words.hashes, at[first], at[last] + min_words))
 
 
 def _as_long(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def _anchor_rows(min_words: int):
+def _span_rows(min_words: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("text")
             for start, stop in text_slices(texts):
-                words = hash_words(texts.slice(start, stop - start))
-                at, text = _runs(words, min_words)
-                anchors = _anchors(words, min_words)[at]
-                new = np.ones(len(at), dtype=bool)
-                new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
-                owner = ids.take(pa.array(text[new] + start))
-                yield pa.RecordBatch.from_arrays([_as_long(anchors[new]), owner], ["anchor", "doc_id"])
+                spans = _spans(hash_words(texts.slice(start, stop - start)), min_words)
+                owner = ids.take(pa.array(spans.text[spans.first] + start))
+                yield pa.RecordBatch.from_arrays([_as_long(spans.anchors), _as_long(spans.hashes), owner], ["anchor", "span", "doc_id"])
 
     return rows
 
@@ -72,10 +92,9 @@ def _run_rows(min_words: int):
             ids, texts, seeds = (batch.column(c) for c in ("doc_id", "text", "seeds"))
             for start, stop in text_slices(texts):
                 words = hash_words(texts.slice(start, stop - start))
-                at, text = _runs(words, min_words)
-                shared = seeds.slice(start, stop - start).flatten().to_numpy(zero_copy_only=False)
-                seeded = np.isin(_anchors(words, min_words)[at].view(np.int64), shared)
-                runs, text = window_hashes(words.hashes, min_words)[at][seeded], text[seeded]
+                spans = _spans(words, min_words)
+                seeded = _among(spans.per_run(spans.hashes), spans.text, seeds.slice(start, stop - start))
+                runs, text = window_hashes(words.hashes, min_words)[spans.at][seeded], spans.text[seeded]
                 _, once = np.unique(runs ^ mix(text.astype(np.uint64)), return_index=True)
                 owner = ids.take(pa.array(text[once] + start))
                 yield pa.RecordBatch.from_arrays([_as_long(runs[once]), owner], ["run", "doc_id"])
@@ -84,68 +103,73 @@ def _run_rows(min_words: int):
 
 
 def repeated_runs(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
-    """What each document repeats: doc_id, runs (hashes), copies (digests of texts).
+    """What each document repeats: doc_id, spans and runs (hashes).
 
-    docs has doc_id and text. A text equal to that of a smaller id is listed under
-    copies and takes no further part, so a large group of copies costs one text.
-    Documents that repeat nothing have no row.
+    docs has doc_id and text. Documents that repeat nothing have no row.
     """
     docs = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    texts = scratch.save(docs.select("doc_id", F.unhex(F.md5("text")).alias("digest")))
-    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = scratch.save(texts.join(firsts, "digest").where("doc_id > first").select("doc_id", "digest").distinct())
-    scratch.drop(texts)
-
-    keyed = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("digest"))
-    originals = keyed.join(copies, ["doc_id", "digest"], "left_anti").select("doc_id", "text")
     id_field = StructField("doc_id", docs.schema["doc_id"].dataType)
-    anchors = scratch.save(originals.mapInArrow(_anchor_rows(min_words), StructType([StructField("anchor", LongType()), id_field])))
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    seeds = scratch.save(
-        anchors.join(shared.select("anchor"), "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("seeds"))
+    span_fields = StructType([StructField("anchor", LongType()), StructField("span", LongType()), id_field])
+    spans = scratch.save(docs.mapInArrow(_span_rows(min_words), span_fields))
+    # plain minima keep the rows of this shuffle small: there is one for every few words of the corpus
+    firsts = (
+        spans.groupBy("anchor")
+        .agg(F.min("doc_id").alias("first"), F.min_by("span", "doc_id").alias("first_span"), F.max("doc_id").alias("last"))
+        .where("first < last")
+        .select("anchor", "first", "first_span")
     )
-    scratch.drop(anchors)
-
-    seeded = originals.join(seeds, "doc_id").select("doc_id", "text", "seeds")
-    runs = scratch.save(seeded.mapInArrow(_run_rows(min_words), StructType([StructField("run", LongType()), id_field])))
-    scratch.drop(seeds)
-    owners = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = runs.join(owners, "run").where("doc_id > first").select("doc_id", "run", F.lit(None).cast("binary").alias("digest"))
+    held = spans.join(firsts.hint("merge"), "anchor")
+    # where spans differ, the runs of both are compared
+    pair = F.array(F.struct("doc_id", "span", F.lit(False).alias("whole")), F.struct(F.col("first").alias("doc_id"), F.col("first_span").alias("span"), F.lit(False).alias("whole")))
+    repeat = F.array(F.struct("doc_id", "span", F.lit(True).alias("whole")))
+    marked = F.when(F.col("span") != F.col("first_span"), pair).when(F.col("doc_id") > F.col("first"), repeat)
     found = scratch.save(
-        later.unionByName(copies.select("doc_id", F.lit(None).cast("long").alias("run"), "digest"))
+        held.select(F.explode(marked).alias("m"))
+        .select("m.*")
         .groupBy("doc_id")
-        .agg(F.collect_set("run").alias("runs"), F.collect_set("digest").alias("copies"))
+        .agg(F.collect_set(F.when(F.col("whole"), F.col("span"))).alias("spans"), F.collect_set(F.when(~F.col("whole"), F.col("span"))).alias("seeds"))
     )
-    scratch.drop(runs, copies)
-    return found
+    scratch.drop(spans)
 
+    seeds = found.where(F.size("seeds") > 0).select("doc_id", "seeds")
+    seeded = docs.join(seeds.hint("merge"), "doc_id").select("doc_id", "text", "seeds")
+    runs = scratch.save(seeded.mapInArrow(_run_rows(min_words), StructType([StructField("run", LongType()), id_field])))
+    owners = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = runs.join(owners.hint("merge"), "run").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
+    whole = found.where(F.size("spans") > 0).select("doc_id", "spans")
+    return scratch.save(whole.join(later.hint("merge"), "doc_id", "full"))
 
-def _repeated_words(words: Words, repeats: pa.Array, whole: pa.Array, min_words: int) -> np.ndarray:
+
+def _among(values: np.ndarray, text: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each value is in the list of its text."""
+    row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    listed = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    if not len(listed):
+        return np.zeros(len(values), dtype=bool)
+    return np.isin(values ^ mix(text.astype(np.uint64)), listed ^ mix(row.astype(np.uint64)))
+
+
+def _repeated_words(words: Words, whole: pa.Array, runs: pa.Array, min_words: int) -> np.ndarray:
     """For each word whether a repeated run covers it.
 
-    repeats lists the run hashes of each text; whole marks texts that are copies.
+    whole and runs list the repeated spans and single runs of each text.
     """
-    n = len(words.hashes)
-    at, text = _runs(words, min_words)
-    row = np.repeat(np.arange(len(repeats)), np.diff(repeats.offsets.to_numpy()))
-    known = repeats.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) ^ mix(row.astype(np.uint64))
-    hit = np.asarray(whole.fill_null(False).to_numpy(zero_copy_only=False), dtype=bool)[text]
-    if len(known):
-        runs = window_hashes(words.hashes, min_words)[at] ^ mix(text.astype(np.uint64))
-        hit = hit | np.isin(runs, known)
+    n, spans = len(words.hashes), _spans(words, min_words)
+    hit = _among(spans.per_run(spans.hashes), spans.text, whole)
+    hit |= _among(window_hashes(words.hashes, min_words)[spans.at], spans.text, runs)
     edges = np.zeros(n + 1, dtype=np.int64)
-    edges[at[hit]] += 1
-    np.subtract.at(edges, at[hit] + min_words, 1)
+    edges[spans.at[hit]] += 1
+    np.subtract.at(edges, spans.at[hit] + min_words, 1)
     return np.cumsum(edges[:n]) > 0
 
 
 def _digest_udf(min_words: int):
-    def digest(texts: pa.Array, repeats: pa.Array, whole: pa.Array) -> pa.Array:
+    def digest(texts: pa.Array, spans: pa.Array, runs: pa.Array) -> pa.Array:
         total, removed, kept = [], [], []
         for start, stop in text_slices(texts):
             part = texts.slice(start, stop - start)
             words = hash_words(part)
-            gone = _repeated_words(words, _lists(repeats, start, stop), whole.slice(start, stop - start), min_words)
+            gone = _repeated_words(words, _lists(spans, start, stop), _lists(runs, start, stop), min_words)
             for i, text in enumerate(utf8(part)):
                 mask = gone[words.bounds[i] : words.bounds[i + 1]]
                 rest = text.split()
@@ -163,12 +187,12 @@ def _digest_udf(min_words: int):
 
 
 def _cut_udf(min_words: int):
-    def cut(texts: pa.Array, repeats: pa.Array, whole: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, spans: pa.Array, runs: pa.Array) -> pa.Array:
         out = []
         for start, stop in text_slices(texts):
             part = texts.slice(start, stop - start)
             words = hash_words(part)
-            gone = _repeated_words(words, _lists(repeats, start, stop), whole.slice(start, stop - start), min_words)
+            gone = _repeated_words(words, _lists(spans, start, stop), _lists(runs, start, stop), min_words)
             begin = 0
             for i, text in enumerate(utf8(part)):
                 a, b = words.bounds[i], words.bounds[i + 1]
@@ -200,9 +224,8 @@ def _with_repeats(docs: DataFrame, doc_id: str, text: str, min_words: int) -> tu
     scratch = Scratch(docs.sparkSession, "substring-dedup")
     found = repeated_runs(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), min_words, scratch)
     rows = docs.select(F.struct(*(F.col(c) for c in docs.columns)).alias("row"), F.col(doc_id).alias("_id"))
-    joined = rows.join(found, F.col("_id") == found["doc_id"], "left")
-    body = F.col("row")[text]
-    return joined, [body, F.col("runs"), F.array_contains("copies", F.unhex(F.md5(body)))]
+    joined = rows.join(found.hint("merge"), F.col("_id") == found["doc_id"], "left")
+    return joined, [F.col("row")[text], F.col("spans"), F.col("runs")]
 
 
 def repeat_digests(docs: DataFrame, min_words: int = 13, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
