@@ -22,7 +22,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, np.generic):
         return _norm(v.item())
@@ -38,8 +38,6 @@ def _norm(v):
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         seq = v.tolist() if hasattr(v, "tolist") else v
         return tuple(_norm(x) for x in seq)
-    if v is pd.NaT:
-        return None
     try:
         if pd.isna(v):
             return None
