@@ -56,8 +56,8 @@ def document_topic(words: Column, topics: Mapping[str, Sequence[str]]) -> Column
 
 def _described(docs: DataFrame, text: str, source: str, lang: str, topics: Mapping[str, Sequence[str]]) -> list[Column]:
     """source, lang, topic and tokens (the words of the whole text, 1 at least)."""
-    words = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), _SPACE)
-    facts = F.transform(F.array(words), lambda w: F.struct(document_topic(w, topics).alias("topic"), F.size(w).cast("long").alias("tokens")))[0]
+    words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), _SPACE), "")
+    facts = F.transform(F.array(words), lambda w: F.struct(document_topic(w, topics).alias("topic"), F.greatest(F.size(w), F.lit(1)).cast("long").alias("tokens")))[0]
     return [F.col(source).alias("source"), F.col(lang).alias("lang"), facts.alias("facts")]
 
 

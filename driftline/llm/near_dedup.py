@@ -3,11 +3,15 @@
 A text's set holds its distinct runs of shingle_words words. Its signature has
 CHUNKS * CHUNK_SIZE components of 16 bits; each equals that of another text with
 a probability of their Jaccard similarity. Signatures are cut into chunks. Two
-signatures that differ in at most CHUNKS * (CHUNK_ERRORS + 1) - 1 components
+signatures that differ in at most CHUNKS * (CHUNK_ERRORS + 1) - 1 = 21 components
 agree, by the pigeonhole principle, in all but CHUNK_ERRORS components of some
 chunk. Each chunk is therefore indexed once for every choice of components left
-out, and all pairs within that distance meet under a common key. At a similarity
-of 0.8 a pair is further apart with a chance of about 2 in a million.
+out, and all pairs within that distance meet under a common key.
+
+Pairs further apart, up to MOST_DIFFERENT, are accepted if they meet, and nearly all
+do: their differences would have to be spread over all chunks. Of pairs with a
+similarity of exactly 0.8, 4.5 % differ in more than 21 components, and about 1 in
+13,000 of all shares no key and is missed; more similar pairs are missed less often.
 
 Texts with equal sets form one node. Within a key, nodes are first compared with
 the smallest one only. Once these links have joined the copies into components, only

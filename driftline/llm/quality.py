@@ -29,10 +29,11 @@ RATES = {
     "repeats": ("n_repeat_words", "n_words"),
     "dup_lines": ("n_dup_lines", "n_words"),
 }
-#: The least distance from the median that can count as far, per measure: a group
-#: whose rows are all alike would otherwise reject the smallest difference.
-LEAST_MARGIN = {"word_length": 3.0, "symbols": 0.04, "capitals": 0.2, "repeats": 0.4, "dup_lines": 0.05}
+#: The limits lie this many times as far from the median as the outer tenths of the group begin.
 SPREADS = 6.0
+#: The least distance from the median that can count as far, per measure, for groups whose rows
+#: are nearly all alike: they would otherwise reject the smallest difference.
+LEAST_MARGIN = {"word_length": 1.0, "symbols": 0.04, "capitals": 0.04, "repeats": 0.25, "dup_lines": 0.05}
 MIN_ROWS = 200
 MIN_WORDS = 50
 
@@ -101,7 +102,7 @@ def group_thresholds(
     measured has a struct column "measures" beside the two group columns; rows of
     fewer than MIN_WORDS words say nothing about a group. Null is a group of its own.
     The range is the median plus or minus the margin: spreads times the distance from
-    the quartile on that side, and LEAST_MARGIN at least.
+    the outermost tenth on that side, and LEAST_MARGIN at least.
     """
     m = F.col("measures")
     sketches = (
@@ -130,7 +131,7 @@ def group_thresholds(
     )
 
     def limits(k: str) -> Column:
-        low, mid, high = (F.kll_sketch_get_quantile_double(k, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, mid, high = (F.kll_sketch_get_quantile_double(k, F.lit(q)) for q in (0.1, 0.5, 0.9))
         least = F.lit(LEAST_MARGIN[k])
         return F.struct(
             (mid - F.greatest(least, spreads * (mid - low))).alias("low"),

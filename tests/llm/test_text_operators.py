@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from driftline.llm.hashing import hash_words, sliding_minimum, window_hashes
 from driftline.llm.lattice_lm import PieceLattice, expected_uses, score_documents, spell
+from driftline.llm.mixing import mixing_probabilities
 from driftline.llm.near_dedup import near_duplicates
 from driftline.llm.packing import WordTokenizer, best_fit, pack_documents
-from driftline.llm.quality import filter_quality, measure_text, score_quality
+from driftline.llm.quality import filter_quality, group_thresholds, measure_text, score_quality, text_measures
 from driftline.llm.substring_dedup import remove_repeats, repeat_digests
 
 
@@ -236,3 +237,19 @@ def test_empty_tables(empty, vocabularies):
     scored = score_documents(empty.withColumn("held_out", F.lit(False)), f"{vocabularies}/piece_bpe_32k.model")
     for result in (repeat_digests(empty), remove_repeats(empty), near_duplicates(empty), pieces, scored, score_quality(empty), filter_quality(empty)):
         assert result.count() == 0
+
+
+def test_quality_limits_follow_the_spread_of_a_group(spark):
+    """Two sources with the same median word length; only one of them varies much."""
+    rng = np.random.default_rng(8)
+    rows = [("even" if i % 2 else "mixed", " ".join(["w" * (5 if i % 2 else int(size))] * 60)) for i, size in enumerate(rng.integers(3, 8, 600))]
+    measured = spark.createDataFrame(rows, "source string, text string").select(F.lit("en").alias("lang"), "source", text_measures(F.col("text")).alias("measures"))
+    limits = {r["source"]: r["limits"]["word_length"] for r in group_thresholds(measured).collect()}
+    assert tuple(limits["even"]) == (4.0, 6.0)
+    assert limits["mixed"]["low"] < 0 and limits["mixed"]["high"] > 12
+
+
+def test_mixing_counts_the_words_of_a_text(spark):
+    texts = [" a ", "b c\n", "", None, "\t"]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id int, text string, lang string, source string")
+    assert [r["tokens"] for r in mixing_probabilities(docs).orderBy("doc_id").collect()] == [1, 2, 1, 1, 1]
