@@ -23,18 +23,19 @@ from driftline.llm.substring_dedup import remove_repeats
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the adaptive quality rules."""
+    """Documents that pass the adaptive quality rules; null and empty texts don't."""
     return filter_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Of rows that share that id, one stays.
+    Of rows with the same id and text, one stays. Null and blank texts and rows without an id
+    are near duplicates of nothing.
     """
     groups = near_duplicates(docs, shingle_words=5, percent=80)
     kept = Scratch(spark, "pipeline").save(groups.where("kept and doc_id is not null").select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample with balanced shares of sources, languages and topics."""
+    """A sample with balanced shares of sources, languages and topics; null is a group of its own."""
     return sample_mixture(docs)
 
 
