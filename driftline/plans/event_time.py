@@ -28,7 +28,7 @@ from driftline.operators.event_time import (
     with_watermark,
 )
 from driftline.operators.windows import first_by, sessionize
-from driftline.plans.queue import MESSAGE_ID, valid_readings
+from driftline.plans.queue import MESSAGE_ID, distinct_messages, parse_messages
 from driftline.session import configure, new_work_dir
 from driftline.sources.tables import sensor_lines, sensor_readings
 
@@ -238,10 +238,18 @@ def multi_feed_tumble_count(
     return g.select("id", *_window_bounds(), "n")
 
 
-def raw_lines_to_sliding_max(spark: SparkSession, folder: str, size: int = 30, slide: int = 5, delay: int = 2) -> DataFrame:
+def raw_lines_to_sliding_max(
+    spark: SparkSession, folder: str, size: int = 30, slide: int = 5, delay: int = 2, out_dir: str | None = None
+) -> DataFrame:
     """From raw queue lines (parsed, bad lines set aside, copies dropped) to
-    the sliding-window maximum, arrival order (arrived, topic, slot, offset)."""
-    valid = valid_readings(spark, folder)
-    # bucket statistics from a one-column scan instead of re-parsing the lines
-    bounds = sensor_lines(spark, folder).select("arrived")
-    return windowed_max(valid, size, slide, delay, arrival_col="arrived", tiebreak=MESSAGE_ID, bounds=bounds)
+    the sliding-window maximum, arrival order (arrived, topic, slot, offset).
+
+    Distinct messages are parsed once into the new folder ``out_dir``: readings into
+    ``ok=true`` and lines that are none, as they came, into ``ok=false``.
+    """
+    configure(spark)
+    out_dir = out_dir or new_work_dir(spark, "parsed_lines")
+    parsed = parse_messages(distinct_messages(sensor_lines(spark, folder)))
+    parsed.select(*MESSAGE_ID, "arrived", "id", "ts", "temp", F.when(~F.col("ok"), F.col("line")).alias("line"), "ok").write.partitionBy("ok").parquet(out_dir)
+    valid = spark.read.schema(parsed.schema).parquet(out_dir).where("ok")
+    return windowed_max(valid, size, slide, delay, arrival_col="arrived", tiebreak=MESSAGE_ID)
