@@ -51,12 +51,14 @@ def with_feed_watermarks(
     arrival_col: str = "pt",
     tiebreak: list[str] | None = None,
     out: str = "wm",
+    before: dict[str, int] | None = None,
 ) -> DataFrame:
     """Combined watermark of several feeds: the minimum of per-feed watermarks.
 
     Each feed's watermark is the highest ``ts`` among that feed's earlier
     arrivals minus ``delay``; the combined one exists only once every feed has
-    delivered a row, so a slow feed holds it back.
+    delivered a row, so a slow feed holds it back. ``before`` gives the highest ``ts``
+    of feeds that delivered before the first row.
     """
     tiebreak = tiebreak or ["seq"]
     t = "_arrival_us"
@@ -68,7 +70,7 @@ def with_feed_watermarks(
         order=[t, *tiebreak],
         time_col=t,
     )
-    per_feed = [F.col(c) for c in names.values()]
+    per_feed = [F.greatest(F.col(c), F.lit((before or {}).get(f)).cast("bigint")) for f, c in names.items()]
     any_missing = F.lit(False)
     for c in per_feed:
         any_missing = any_missing | c.isNull()
