@@ -1,6 +1,7 @@
 """Callbacks a fixed time after each reading, with any number of timers per sensor at once.
 
-Timers run on the arrival clock, which the readings themselves move on, so the stream ends
+A sensor's pending callbacks lie in keyed state, and one timer of Spark's stands for the next of
+them, so a busy sensor costs one call per micro-batch. Timers run on the arrival clock, which the readings themselves move on, so the stream ends
 when its input does. Those that the clock has not reached by then stay in the checkpoint
 and fire in a later run. Timers of a sensor for the same millisecond are one timer.
 """
@@ -23,25 +24,38 @@ _EVENTS = "kind string, seq bigint, id string, at timestamp"
 
 
 class TimerEcho(StatefulProcessor):
-    """Passes readings through and sets a timer ``delay_ms`` after each; the timers are the only state."""
+    """Passes readings through and calls back ``delay_ms`` after each."""
 
     def __init__(self, delay_ms: int):
         self.delay_ms = delay_ms
+        self.schema = StructType.fromDDL("at bigint")
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
+        self.pending = handle.getListState("pending", self.schema)
+
+    def _wait_for(self, at: int) -> None:
+        # the watermark stays a millisecond behind the last arrival, and so does the timer
+        self.handle.registerTimer(at - 1)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         for frame in rows:
             arrived = frame["pt"].astype("datetime64[us]")
-            # the watermark stays a millisecond behind the last arrival, and so do the timers
-            for at in np.unique(arrived.astype("int64") // 1000) + self.delay_ms - 1:
-                self.handle.registerTimer(int(at))
+            at = np.unique(arrived.astype("int64") // 1000) + self.delay_ms
+            self.pending.appendList([(int(t),) for t in at])
+            self._wait_for(int(at[0]))
             yield pd.DataFrame({"kind": "row", "seq": frame["seq"], "id": key[0], "at": arrived})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        at = pd.to_datetime([expiredTimerInfo.getExpiryTimeInMs() + 1], unit="ms")
-        yield pd.DataFrame({"kind": ["timer"], "seq": pd.array([None], dtype="Int64"), "id": [key[0]], "at": at})
+        pending = np.unique([row[0] for row in self.pending.get()] if self.pending.exists() else np.zeros(0, np.int64))
+        due = pending <= timerValues.getCurrentWatermarkInMs() + 1
+        if due.any():
+            self.pending.clear()
+            if not due.all():
+                self.pending.put([(int(t),) for t in pending[~due]])
+                self._wait_for(int(pending[~due][0]))
+            n = int(due.sum())
+            yield pd.DataFrame({"kind": "timer", "seq": pd.array([None] * n, dtype="Int64"), "id": key[0], "at": pd.to_datetime(pending[due], unit="ms")})
 
     def close(self) -> None:
         pass
