@@ -39,23 +39,30 @@ class TimerEcho(StatefulProcessor):
         self.handle.registerTimer(at - 1)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        at = [self._pending()]
         for frame in rows:
             arrived = frame["pt"].astype("datetime64[us]")
-            at = np.unique(arrived.astype("int64") // 1000) + self.delay_ms
-            self.pending.appendList([(int(t),) for t in at])
-            self._wait_for(int(at[0]))
+            at.append(np.unique(arrived.astype("int64") // 1000) + self.delay_ms)
             yield pd.DataFrame({"kind": "row", "seq": frame["seq"], "id": key[0], "at": arrived})
+        # the sensor's own last reading has moved the clock on to its arrival
+        pending = np.unique(np.concatenate(at))
+        yield from self._call_back(key, pending, int(pending[-1]) - self.delay_ms)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        pending = np.unique([row[0] for row in self.pending.get()] if self.pending.exists() else np.zeros(0, np.int64))
-        due = pending <= timerValues.getCurrentWatermarkInMs() + 1
-        if due.any():
-            self.pending.clear()
-            if not due.all():
-                self.pending.put([(int(t),) for t in pending[~due]])
-                self._wait_for(int(pending[~due][0]))
-            n = int(due.sum())
-            yield pd.DataFrame({"kind": "timer", "seq": pd.array([None] * n, dtype="Int64"), "id": key[0], "at": pd.to_datetime(pending[due], unit="ms")})
+        yield from self._call_back(key, self._pending(), timerValues.getCurrentWatermarkInMs() + 1)
+
+    def _pending(self) -> np.ndarray:
+        return np.array([row[0] for row in self.pending.get()] if self.pending.exists() else [], dtype=np.int64)
+
+    def _call_back(self, key, pending: np.ndarray, clock: int) -> Iterator[pd.DataFrame]:
+        """Fire what the clock has reached; only the rest, no more than a delay's worth, stays in state."""
+        due, later = pending[pending <= clock], pending[pending > clock]
+        self.pending.clear()
+        if len(later):
+            self.pending.put([(int(t),) for t in later])
+            self._wait_for(int(later[0]))
+        if len(due):
+            yield pd.DataFrame({"kind": "timer", "seq": pd.array([None] * len(due), dtype="Int64"), "id": key[0], "at": pd.to_datetime(due, unit="ms")})
 
     def close(self) -> None:
         pass
