@@ -198,6 +198,18 @@ class TopTwo:
         return [(i + 1, v) for i, v in enumerate(acc) if v is not None]
 
 
+def _joined(batches: Iterator[pd.DataFrame], rows: int = 500_000) -> Iterator[pd.DataFrame]:
+    """Batches put together to about ``rows`` rows, so that user code is called less often per key."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pd.concat(held, ignore_index=True)
+            held = []
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def flat_aggregate_with(df, key: str, value: str, agg):
     """Run a table aggregate per ``key``: many rows in, many rows out.
 
@@ -211,8 +223,8 @@ def flat_aggregate_with(df, key: str, value: str, agg):
 
     def partial(batches):
         accs: dict = {}
-        for batch in batches:
-            for k, values in batch.groupby(key, sort=False)[value]:
+        for rows in _joined(batches):
+            for k, values in rows.groupby(key, sort=False)[value]:
                 accs[k] = agg.accumulate(accs.get(k, agg.create()), values)
         keys = list(accs)
         frame = {key: pd.Series(keys, dtype="object")}

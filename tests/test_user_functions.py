@@ -143,3 +143,20 @@ def test_kv_writes_go_out_in_batches(spark):
     for b in batches:
         store.update(b)
     assert len(store) == 700 and all(k == v for k, v in store.items())
+
+
+class Calls:
+    """Table aggregate that counts how often it was handed values."""
+
+    acc_schema, emit_schema = "calls bigint, n bigint", "calls bigint, n bigint"
+    create = staticmethod(lambda: (0, 0))
+    accumulate = staticmethod(lambda acc, values: (acc[0] + 1, acc[1] + len(values)))
+    merge = staticmethod(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+    emit = staticmethod(lambda acc: [acc])
+
+
+def test_table_aggregate_gets_many_values_per_call(spark):
+    from driftline.functions.udf import flat_aggregate_with
+
+    df = spark.range(0, 60_000, 1, 1).selectExpr("'a' AS k", "id AS v")
+    assert [tuple(r) for r in flat_aggregate_with(df, "k", "v", Calls).collect()] == [("a", 1, 60_000)]
