@@ -44,6 +44,9 @@ def keyed_range_count(df: DataFrame, keys: list[str], t_col: str, width: int, ou
     Rows are cut into time buckets at least ``width`` wide; rows near the end
     of a bucket are copied into the next one as halo rows, so every frame is
     complete inside one (key, bucket) group. Halo rows are removed afterwards.
+
+    The count is that of all rows up to ``t`` less that of those before ``t - width``:
+    both only grow along the group, so a busy key costs no more per row than others.
     """
     bw, origin = bucket_width(df, t_col, minimum=width)
     d = df.withColumn(BUCKET, time_cell(t_col, bw, origin)).withColumn("_halo", F.lit(False))
@@ -53,8 +56,9 @@ def keyed_range_count(df: DataFrame, keys: list[str], t_col: str, width: int, ou
         .withColumn(BUCKET, F.col(BUCKET) + 1)
         .withColumn("_halo", F.lit(True))
     )
-    frame = Window.partitionBy(*keys, BUCKET).orderBy(t_col).rangeBetween(-width, 0)
-    both = d.unionByName(halo).withColumn(out, F.count(F.lit(1)).over(frame))
+    sorted_ = Window.partitionBy(*keys, BUCKET).orderBy(t_col)
+    up_to, before = (F.count(F.lit(1)).over(sorted_.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -width - 1))
+    both = d.unionByName(halo).withColumn(out, up_to - before)
     return both.filter(~F.col("_halo")).drop(BUCKET, "_halo")
 
 
