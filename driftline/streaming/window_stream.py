@@ -15,6 +15,7 @@ from driftline.operators.event_time import LATE_ACCEPTED, TOO_LATE, lateness_cla
 from driftline.session import configure
 from driftline.sinks.keyed_log import KeyedLog
 from driftline.sources.tables import SENSOR_READINGS
+from driftline.streaming.keyed_state import FILES_PER_BATCH
 from driftline.streaming.runner import run_available_now, use_rocksdb_state
 from driftline.streaming.stamped import STAMPED, stamp_readings
 
@@ -62,7 +63,7 @@ def late_window_stream(
 
 def sliding_max_stream(
     spark: SparkSession, source_dir: str, work_dir: str, size: int = 30, slide: int = 5, delay: int = 2,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Run (or resume) the stream over reading files in ``source_dir`` and
     return the windows so far: id, window_start, window_end, max_temp, n."""

@@ -139,3 +139,13 @@ def test_top_two_changelog_stream_equals_batch(spark, request, which):
     land(spark, folder, dest, range(1, PARTS))
     got = sorted(map(tuple, stream_top_two_changelog(spark, dest, work).collect()))
     assert got == sorted(map(tuple, two_highest_changelog(spark, folder).collect()))
+
+
+def test_many_landed_files_take_one_micro_batch(spark, tmp_path):
+    from driftline.streaming.window_stream import sliding_max_stream
+    from tests.landing import land_readings
+
+    for i in range(4):
+        land_readings(spark, f"{tmp_path}/in/{i}", [("a", 100 + 10 * i + k, 20.0) for k in range(10)], 10 * i)
+    assert sliding_max_stream(spark, f"{tmp_path}/in", f"{tmp_path}/max", size=5).count() == 8
+    assert os.listdir(tmp_path / "max" / "stamped") == ["batch=0"]
