@@ -44,7 +44,7 @@ def _window_totals(
 
 def late_window_stream(
     spark: SparkSession, source_dir: str, work_dir: str, size: int = 5, slide: int | None = None, delay: int = 2,
-    lateness: int = 2, files_per_batch: int = 1,
+    lateness: int = 2, files_per_batch: int = FILES_PER_BATCH,
 ) -> tuple[DataFrame, DataFrame]:
     """Run (or resume) window counts with allowed lateness over reading files.
 

@@ -142,10 +142,12 @@ def test_top_two_changelog_stream_equals_batch(spark, request, which):
 
 
 def test_many_landed_files_take_one_micro_batch(spark, tmp_path):
-    from driftline.streaming.window_stream import sliding_max_stream
+    from driftline.streaming.window_stream import late_window_stream, sliding_max_stream
     from tests.landing import land_readings
 
     for i in range(4):
         land_readings(spark, f"{tmp_path}/in/{i}", [("a", 100 + 10 * i + k, 20.0) for k in range(10)], 10 * i)
     assert sliding_max_stream(spark, f"{tmp_path}/in", f"{tmp_path}/max", size=5).count() == 8
-    assert os.listdir(tmp_path / "max" / "stamped") == ["batch=0"]
+    assert late_window_stream(spark, f"{tmp_path}/in", f"{tmp_path}/late")[0].count() == 8
+    for job in ("max", "late"):
+        assert os.listdir(tmp_path / job / "stamped") == ["batch=0"]
