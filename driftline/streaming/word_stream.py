@@ -18,6 +18,10 @@ from driftline.sinks.keyed_log import KeyedLog
 from driftline.sources.tables import TEXT_LINES
 from driftline.streaming.runner import run_available_now, use_rocksdb_state
 
+#: Landed files that a micro-batch takes at most. Counts are summed in each task first, so many
+#: files need little memory, while each micro-batch has a cost of its own.
+FILES_PER_BATCH = 10_000
+
 
 def _count_into_store(spark: SparkSession, words: DataFrame, work_dir: str) -> DataFrame:
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
@@ -31,7 +35,7 @@ def _count_into_store(spark: SparkSession, words: DataFrame, work_dir: str) -> D
 
 
 def landed_text_word_counts(
-    spark: SparkSession, landing_dir: str, work_dir: str, separators: str = SPACE, files_per_batch: int = 1000
+    spark: SparkSession, landing_dir: str, work_dir: str, separators: str = SPACE, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Count the words of text files landing in ``landing_dir``.
 
@@ -50,7 +54,7 @@ def landed_text_word_counts(
     return _count_into_store(spark, words, work_dir)
 
 
-def landed_line_word_counts(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int = 1000) -> DataFrame:
+def landed_line_word_counts(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Count the words of text-line records (the text_lines schema) landing as
     parquet files; the comma topic's lines split at commas, others at spaces."""
     configure(spark)
