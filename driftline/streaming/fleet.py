@@ -22,10 +22,12 @@ _MINUTES = "id string, start bigint, n bigint, max_temp double, sum_temp double"
 def _passing(stamped: DataFrame, minutes: DataFrame, delay: int, seconds: int) -> DataFrame:
     """Per minute the arrival time and feed of the reading with which the last feed passed it.
 
-    Lined up per feed are one row per second of event time and one per minute.
+    Lined up per feed are one row per second of event time and one per minute. Whoever passes
+    a minute first in its feed is ahead of all that came before in it, so also of the slowest feed.
     """
     arrival = F.struct("pt", "seq", "feed")
-    firsts = stamped.groupBy("feed", "ts").agg(F.min(arrival).alias("arrival"))
+    ahead = stamped.where(F.col("wm").isNull() | (F.col("ts") > F.col("wm") + delay))
+    firsts = ahead.groupBy("feed", "ts").agg(F.min(arrival).alias("arrival"))
     ends = minutes.select("start", (F.col("start") + seconds + delay).alias("ts")).distinct()
     asked = ends.crossJoin(F.broadcast(firsts.select("feed").distinct())).withColumn("arrival", F.lit(None).cast(firsts.schema["arrival"].dataType))
     onward = Window.partitionBy("feed").orderBy(F.desc("ts")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
