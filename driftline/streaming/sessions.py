@@ -5,6 +5,9 @@ them. A session is over once the watermark has reached its end. Whether it has d
 the readings of all sensors, also of those that come long after the sensor's last one. So
 each micro-batch appends the sensor's open sessions as they stand, besides those that are
 over, and the few readings that moved the watermark tell when each of them closed.
+
+Most readings only extend the session of the sensor's reading before. Such a row of
+readings makes one span, and the keyed state takes spans instead of single readings.
 """
 
 from __future__ import annotations
@@ -17,12 +20,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
+from driftline.operators.arrival import BUCKET, bucket_width, with_bucket
+from driftline.sinks.parts import write_part_once
 from driftline.streaming.keyed_state import FILES_PER_BATCH
 from driftline.streaming.runner import run_available_now
 from driftline.streaming.stamped import STAMPED, stamp_readings
 
 _OPEN = "start bigint, end bigint, n bigint"
 _EVENTS = f"id string, version bigint, {_OPEN}"
+_SPANS = "id string, clock bigint, seq bigint, wm bigint, first bigint, last bigint, n bigint"
+
+
+def session_spans(readings: DataFrame, gap: int) -> DataFrame:
+    """Successive readings of a sensor that surely belong to one session, as one row each.
+
+    readings have id, ts, clock, seq and wm. Clock, seq and wm of a span are those of its first
+    reading, first and last its lowest and highest ts. A reading goes on with the span if the
+    one before, near enough, still holds the session open. It must also be newer than that
+    one or the watermark: then it touches no session that was closed during the span.
+    """
+    width, origin = bucket_width(readings, "clock")
+    arrivals = Window.partitionBy("id", BUCKET).orderBy("clock", "seq")
+    before, ts, wm = F.col("before"), F.col("ts"), F.col("wm")
+    goes_on = (before + gap > wm) & (F.abs(ts - before) <= gap) & ((ts > wm) | (ts >= before))
+    placed = with_bucket(readings, "clock", width, origin).withColumn("before", F.lag("ts").over(arrivals))
+    begun = placed.withColumn("begins", F.when(goes_on, 0).otherwise(1))
+    spans = begun.withColumn("span", F.sum("begins").over(arrivals.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return spans.groupBy("id", BUCKET, "span").agg(
+        F.min("clock").alias("clock"), F.min(F.when(F.col("begins") == 1, F.col("seq"))).alias("seq"), F.min("wm").alias("wm"),
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"),
+    ).drop(BUCKET, "span")
 
 
 class SessionTracker(StatefulProcessor):
@@ -45,17 +72,17 @@ class SessionTracker(StatefulProcessor):
         sessions = [tuple(s) for s in self.open.get()] if self.open.exists() else []
         version = (self.version.get()[0] if self.version.exists() else 0) + 1
         out = []
-        for ts, wm in zip(pdf["ts"].tolist(), pdf["wm"].tolist()):
+        for first, last, n, wm in zip(*(pdf[c].tolist() for c in ("first", "last", "n", "wm"))):
             if any(end <= wm for _, end, _ in sessions):
                 out += [(None, *s) for s in sessions if s[1] <= wm]
                 sessions = [s for s in sessions if s[1] > wm]
-            end = ts + self.gap
-            touched = [s for s in sessions if s[0] <= end and s[1] >= ts]
+            end = last + self.gap
+            touched = [s for s in sessions if s[0] <= end and s[1] >= first]
             if touched:
-                merged = min(ts, *(s[0] for s in touched)), max(end, *(s[1] for s in touched)), 1 + sum(s[2] for s in touched)
+                merged = min(first, *(s[0] for s in touched)), max(end, *(s[1] for s in touched)), n + sum(s[2] for s in touched)
                 sessions = [s for s in sessions if s not in touched] + [merged]
             elif not end <= wm:
-                sessions.append((ts, end, 1))
+                sessions.append((first, end, n))
         self.version.update((version,))
         self.open.clear()
         if sessions:
@@ -92,9 +119,17 @@ def stream_closed_sessions(
     seconds after it. A late one only counts if it touches an open session.
     """
     stamped = stamp_readings(spark, source_dir, work_dir, delay, files_per_batch, need_temp=False)
-    # no watermark yet is one before all times
-    rows = stamped.select("id", "ts", F.unix_micros("pt").alias("clock"), "seq", F.coalesce("wm", F.lit(-(1 << 62))).alias("wm"))
-    events = rows.groupBy("id").transformWithStateInPandas(SessionTracker(gap), StructType.fromDDL(_EVENTS), "Append", "None")
+    # no watermark yet is one before all times, no place in the arrival order one after all others
+    last_of_all = F.lit(1 << 62)
+    clock, seq = F.coalesce(F.unix_micros("pt"), last_of_all).alias("clock"), F.coalesce("seq", last_of_all).alias("seq")
+    rows = stamped.select("id", "ts", clock, seq, F.coalesce("wm", F.lit(-(1 << 62))).alias("wm"))
+
+    def join_up(batch: DataFrame, batch_id: int) -> None:
+        write_part_once(spark, session_spans(batch, gap), f"{work_dir}/spans/batch={batch_id}")
+
+    run_available_now(rows.writeStream.foreachBatch(join_up), f"{work_dir}/_checkpoint_spans")
+    spans = spark.readStream.schema(_SPANS).option("recursiveFileLookup", "true").parquet(f"{work_dir}/spans")
+    events = spans.groupBy("id").transformWithStateInPandas(SessionTracker(gap), StructType.fromDDL(_EVENTS), "Append", "None")
     run_available_now(events.writeStream.format("parquet").option("path", f"{work_dir}/sessions"), f"{work_dir}/_checkpoint_sessions")
     over = closed_sessions(spark.read.schema(_EVENTS).parquet(f"{work_dir}/sessions"), spark.read.schema(STAMPED).parquet(f"{work_dir}/stamped"), delay)
     times = [F.timestamp_seconds(c).alias(name) for c, name in (("start", "window_start"), ("end", "window_end"))]

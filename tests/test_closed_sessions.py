@@ -3,7 +3,9 @@
 import datetime as dt
 import random
 
-from driftline.streaming.sessions import stream_closed_sessions
+from pyspark.sql import functions as F
+
+from driftline.streaming.sessions import session_spans, stream_closed_sessions
 from tests.landing import land_readings
 
 
@@ -34,3 +36,12 @@ def test_sessions_at_every_stop(spark, tmp_path):
         got = sorted(map(tuple, stream_closed_sessions(spark, f"{tmp_path}/in", f"{tmp_path}/work").collect()))
         assert got == replay(rows[:b], 5, 2)
     assert len(got) > 40 and max(r[3] for r in got) > 5
+
+
+def test_steady_readings_make_few_spans(spark):
+    """A sensor that keeps sending gives the keyed state a row per stretch of arrivals, not one per reading."""
+    ts = F.col("clock").cast("bigint").alias("ts")
+    readings = spark.range(20000).withColumnRenamed("id", "clock").select(F.lit("a").alias("id"), ts, "clock", F.col("clock").alias("seq"), (ts - 3).alias("wm"))
+    spans = session_spans(readings, 5).collect()
+    assert len(spans) < 100
+    assert sum(s["n"] for s in spans) == 20000 and (min(s["first"] for s in spans), max(s["last"] for s in spans)) == (0, 19999)
