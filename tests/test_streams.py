@@ -151,3 +151,12 @@ def test_many_landed_files_take_one_micro_batch(spark, tmp_path):
     assert late_window_stream(spark, f"{tmp_path}/in", f"{tmp_path}/late")[0].count() == 8
     for job in ("max", "late"):
         assert os.listdir(tmp_path / job / "stamped") == ["batch=0"]
+
+
+def test_counter_state_takes_one_row_per_sensor(spark, small):
+    dest, work = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    land(spark, small, dest, range(PARTS))
+    rows = stream_reading_counts(spark, dest, work)
+    counts = spark.read.parquet(f"{work}/counts")
+    assert counts.count() == rows.select("id").distinct().count() < rows.count()
+    assert counts.agg(F.sum("n")).first()[0] == rows.count()
